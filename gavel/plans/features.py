@@ -65,17 +65,25 @@ FEATURE_COLUMNS = [
 LOOKUP_TABLES = ("fuels", "displacements", "drivetrains", "transmissions")
 
 
-def training_base(tables: AuctionTables, before_id: int, as_of: dt.date) -> tuple[DataFrame, DataFrame, DataFrame]:
+def training_base(
+    tables: AuctionTables, before_id: int, as_of: dt.date, only_auctions: Iterable[int] | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Eligible lots with their auction date, and the counters and projections of those auctions.
 
-    The id range is applied as literal predicates so it reaches every scan;
-    the remaining auction filters arrive as a broadcast semi-join.
+    The id range (and ``only_auctions``, when given) is applied as literal
+    predicates so it reaches every scan; the remaining auction filters arrive
+    as a broadcast semi-join.
     """
-    chosen = checked_broadcast(eligible_auctions(tables.auctions, before_id, as_of).select("auction_id", "auction_date"))
-    lots = distinct_lots(confirmed_lots(training_auction_range(tables.lots, before_id))).join(chosen, "auction_id", "inner")
+
+    def ranged(df: DataFrame) -> DataFrame:
+        df = training_auction_range(df, before_id)
+        return df if only_auctions is None else select_auction(df, only_auctions)
+
+    chosen = checked_broadcast(ranged(eligible_auctions(tables.auctions, before_id, as_of)).select("auction_id", "auction_date"))
+    lots = distinct_lots(confirmed_lots(ranged(tables.lots))).join(chosen, "auction_id", "inner")
     ids = chosen.select("auction_id")
-    kpi = training_auction_range(tables.kpi_daily, before_id).join(ids, "auction_id", "left_semi")
-    proj = training_auction_range(tables.projections, before_id).join(ids, "auction_id", "left_semi")
+    kpi = ranged(tables.kpi_daily).join(ids, "auction_id", "left_semi")
+    proj = ranged(tables.projections).join(ids, "auction_id", "left_semi")
     return lots, kpi, proj
 
 
@@ -140,11 +148,16 @@ def build_features(
     as_of: dt.date | None = None,
     auction_ids: Iterable[int] | None = None,
     first_day: int = config.FIRST_SERIES_DAY,
+    only_auctions: Iterable[int] | None = None,
 ) -> DataFrame:
-    """The training (labelled) or scoring feature table at one cutoff day."""
+    """The training (labelled) or scoring feature table at one cutoff day.
+
+    ``only_auctions`` restricts a training table to some of the eligible
+    auctions; their rows equal those of the full table.
+    """
     config.check_cutoff(cutoff_day, first_day)
     if training:
-        lots, kpi, proj = training_base(tables, before_id, as_of or dt.date.today())
+        lots, kpi, proj = training_base(tables, before_id, as_of or dt.date.today(), only_auctions)
     else:
         lots, kpi, proj = scoring_base(tables, auction_ids if auction_ids is not None else ())
     wide = feature_frame(tables, lots, kpi, proj, [cutoff_day], training, first_day)

@@ -386,3 +386,44 @@ def forecast_accuracy(spark: SparkSession, base: str) -> DataFrame:
     """Current forecasts against final bids, per auction and cutoff."""
     t = _tables(spark, base)
     return fc.forecast_accuracy(fc.latest_forecasts(t.bid_forecasts), t.lots)
+
+
+# Stored current tables
+
+
+def kpi_latest_delivery(spark: SparkSession, base: str) -> DataFrame:
+    """The current counter table after upserting every delivery, then the same deliveries again."""
+    from gavel.plans.refresh import refresh_current_counters
+    from gavel.session import work_path
+
+    path = work_path(spark, "current_counters", fresh=True)
+    deliveries = _tables(spark, base).kpi_daily
+    refresh_current_counters(spark, path, deliveries)
+    return refresh_current_counters(spark, path, deliveries).read()
+
+
+def merge_forecasts(spark: SparkSession, base: str) -> DataFrame:
+    """The current forecast table after upserting the published runs, older runs last, then again."""
+    from gavel.plans.refresh import merge_forecasts as merge
+    from gavel.session import work_path
+
+    path = work_path(spark, "current_forecasts", fresh=True)
+    log = _tables(spark, base).bid_forecasts
+    cut = log.agg(F.percentile_approx("published_at", 0.5).alias("m")).collect()[0]["m"]
+    newer = log.filter(F.col("published_at") > F.lit(cut))
+    older = log.filter(F.col("published_at") <= F.lit(cut))
+    merge(spark, path, newer)
+    merge(spark, path, older)
+    return merge(spark, path, log).read()
+
+
+def feature_table_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """The training feature table kept up to date run by run: yearly runs, then quarterly, then a rerun."""
+    from gavel.plans.refresh import FeatureTableRefresh, run_refresh
+    from gavel.session import work_path
+
+    refresh = FeatureTableRefresh(_tables(spark, base), work_path(spark, "feature_refresh", fresh=True), CUTOFF_DAY, BEFORE_ID)
+    dates = [dt.date(2022, 12, 31), dt.date(2023, 12, 31), dt.date(2024, 12, 31), dt.date(2025, 12, 31), AS_OF]
+    run_refresh(refresh, dates)
+    run_refresh(refresh, [AS_OF])
+    return refresh.read().select(*fe.FEATURE_COLUMNS, "bids")
