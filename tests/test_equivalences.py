@@ -106,3 +106,32 @@ def test_scoring_reads_only_chosen_auctions(spark, sf001):
 
     plan = runs.scoring_features(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "In(auction_id, [1432])" in plan or "EqualTo(auction_id,1432)" in plan
+
+
+def _rows(df):
+    cols = [c for c in df.columns if c not in ("counters", "bids")]
+    out = {}
+    for r in df.collect():
+        out[r["lot_id"]] = (tuple(r[c] for c in cols), tuple(sorted(r["counters"].items())))
+    return out
+
+
+def test_training_and_scoring_rows_agree_on_an_eligible_auction(spark, sf001):
+    from gavel.plans.features import scoring_features
+    from gavel.sources.readers import AuctionTables
+
+    t = AuctionTables(spark, sf001)
+    train = training_features(t, -2, 9999, AS_OF).filter(F.col("auction_id") == 1400)
+    score = scoring_features(t, [1400], -2)
+    assert _rows(train) == _rows(score) and len(_rows(score)) > 0
+
+
+def test_counters_after_the_cutoff_change_nothing(spark, sf001):
+    from gavel.sources.readers import AuctionTables
+
+    t = AuctionTables(spark, sf001)
+    later = F.col("day") > -2
+    bumped = t.kpi_daily.withColumn("cum_bids", F.when(later, F.col("cum_bids") + 1000).otherwise(F.col("cum_bids")))
+    a = training_features(t, -2, 9999, AS_OF)
+    b = training_features(t.with_table("kpi_daily", bumped), -2, 9999, AS_OF)
+    assert _rows(a) == _rows(b)
