@@ -59,13 +59,14 @@ def brand_hhi(counts: DataFrame) -> DataFrame:
     )
 
 
-def similar_lots(lots: DataFrame) -> DataFrame:
+def similar_lots(lots: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """Add ``similar_lots``: lots of the same auction, brand and model, itself included.
 
     Null brands and models group together.  The per-group counts are a small
-    aggregate joined back with null-safe keys.
+    aggregate of ``counted`` (default ``lots``) joined back with null-safe keys.
     """
-    counts = lots.groupBy("auction_id", "brand", "model").agg(F.count(F.lit(1)).alias("similar_lots"))
+    base = lots if counted is None else counted
+    counts = base.groupBy("auction_id", "brand", "model").agg(F.count(F.lit(1)).alias("similar_lots"))
     c = counts.alias("c")
     l = lots.alias("l")
     cond = (
@@ -76,14 +77,21 @@ def similar_lots(lots: DataFrame) -> DataFrame:
     return l.join(c, cond, "left").select("l.*", "c.similar_lots")
 
 
-def lots_in_auction(lots: DataFrame) -> DataFrame:
-    """Add ``lots_in_auction``: lots of the same auction, itself included."""
-    return lots.join(per_auction_broadcast(auction_totals(lots)), "auction_id", "left")
+def lots_in_auction(lots: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """Add ``lots_in_auction``: lots of ``counted`` (default ``lots``) in the same auction."""
+    base = lots if counted is None else counted
+    return lots.join(per_auction_broadcast(auction_totals(base)), "auction_id", "left")
 
 
-def attach_brand_hhi(lots: DataFrame) -> DataFrame:
-    """Add ``brand_hhi`` of the lot's auction."""
-    return lots.join(per_auction_broadcast(brand_hhi(brand_counts(lots))), "auction_id", "left")
+def attach_brand_hhi(lots: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """Add ``brand_hhi`` of the lot's auction, over ``counted`` (default ``lots``)."""
+    base = lots if counted is None else counted
+    return lots.join(per_auction_broadcast(brand_hhi(brand_counts(base))), "auction_id", "left")
+
+
+def competition(lots: DataFrame) -> DataFrame:
+    """Add similar lots, lots in the auction and brand concentration, each counted over ``lots``."""
+    return attach_brand_hhi(lots_in_auction(similar_lots(lots), lots), lots)
 
 
 def _priced(lots: DataFrame) -> DataFrame:

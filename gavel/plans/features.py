@@ -122,7 +122,7 @@ def feature_frame(
     # them once to the checkpoint folder saves repeating the scan and the
     # de-duplicating shuffle per measure, and survives a lost executor.
     attrs = attrs.checkpoint()
-    with_comp = comp.attach_brand_hhi(comp.lots_in_auction(comp.similar_lots(attrs)))
+    with_comp = comp.competition(attrs)
     listing = listing_features(kpi, proj, cutoff_days, comp.price_band_count(attrs), first_day)
     return with_comp.join(listing, ["auction_id", "plate"], "left").withColumn(
         "projection", F.coalesce("projection", F.lit(0.0))

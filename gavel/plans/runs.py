@@ -30,6 +30,7 @@ from gavel.operators import forecasts as fc
 from gavel.operators import quality
 from gavel.operators import selection as sel
 from gavel.plans import features as fe
+from gavel.session import apply_job_settings
 from gavel.sources.readers import AuctionTables
 
 CUTOFF_DAY = config.DEFAULT_CUTOFF_DAY
@@ -41,6 +42,7 @@ SELECTED_AUCTIONS = (1432, 1433)
 
 
 def _tables(spark: SparkSession, base: str) -> AuctionTables:
+    apply_job_settings(spark)
     return AuctionTables(spark, base)
 
 
@@ -235,7 +237,7 @@ def competition_features(spark: SparkSession, base: str) -> DataFrame:
     """
     lots = _eligible_typed(_tables(spark, base)).checkpoint()
     bands = comp.price_band_count(lots).withColumnRenamed("n", "_band")
-    out = comp.attach_brand_hhi(comp.lots_in_auction(comp.similar_lots(lots))).join(bands, ["auction_id", "plate"], "left")
+    out = comp.competition(lots).join(bands, ["auction_id", "plate"], "left")
     own = F.col("plate").isNotNull() & F.col("vehicle_type").isNotNull() & (F.col("ref_price") >= 0)
     return out.select(
         "lot_id",

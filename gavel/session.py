@@ -17,6 +17,9 @@ JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # The per-listing aggregation produces about ninety columns; above the
+    # default of 100 fields Spark would leave it out of generated code.
+    "spark.sql.codegen.maxFields": "400",
 }
 
 
