@@ -24,7 +24,6 @@ def referential_check(
     Lots are counted by distinct lot id; counter and projection listings by
     distinct (auction_id, plate) with no lot of that auction and exact plate.
     """
-    spark = lots.sparkSession
     lot_keys = lots.select("lot_id", "auction_id", *[code for _, code, _ in LOOKUPS]).distinct()
     parts = [
         lot_keys.join(auctions.select("auction_id"), "auction_id", "left_anti")
@@ -50,7 +49,6 @@ def referential_check(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    del spark
     return out.select("check", F.col("rows").cast("bigint").alias("rows"))
 
 

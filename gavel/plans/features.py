@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from gavel import config
 from gavel.functions import blank_to_null, vehicle_age
 from gavel.operators import competition as comp
-from gavel.operators.engagement import as_map, listing_features
+from gavel.operators.engagement import listing_features
 from gavel.operators.selection import (
     confirmed_lots,
     distinct_lots,

@@ -8,7 +8,6 @@ rerun with the same input writes nothing.
 from __future__ import annotations
 
 import datetime as dt
-import json
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,8 +127,3 @@ def run_refresh(refresh: FeatureTableRefresh, run_dates: Iterable[dt.date]) -> d
     """Apply runs in date order; returns the auctions computed by each run."""
     return {str(d): refresh.run(d) for d in sorted(run_dates)}
 
-
-def describe_progress(refresh: FeatureTableRefresh) -> str:
-    done, version = refresh._done()
-    n = 0 if done is None else done.count()
-    return json.dumps({"auctions_done": n, "table_version": version})
