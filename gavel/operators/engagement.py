@@ -7,7 +7,7 @@ counters are scanned and shuffled once, after map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel import config
@@ -128,3 +128,23 @@ def kpi_latest_delivery(kpi: DataFrame) -> DataFrame:
     rest = [c for c in kpi.columns if c not in ("auction_id", "plate", "day", "loaded_at")]
     latest = kpi.groupBy("auction_id", "plate", "day").agg(F.max(F.struct("loaded_at", *rest)).alias("_r"))
     return latest.select("auction_id", "plate", "day", *[F.col(f"_r.{c}").alias(c) for c in rest], F.col("_r.loaded_at").alias("loaded_at"))
+
+
+def listing_activity(kpi: DataFrame, cutoff_day: int, first_day: int = config.FIRST_SERIES_DAY) -> DataFrame:
+    """Per listing and day up to the cutoff, how much each counter grew since the previous day with a row.
+
+    Re-deliveries of a day collapse to their largest values first.  ``gap_days``
+    is the distance to that previous day (null on a listing's first day, whose
+    growth counts from zero).  The window spans one listing's days only.
+    """
+    config.check_cutoff(cutoff_day, first_day)
+    daily = (
+        kpi.filter(F.col("day").between(first_day, cutoff_day))
+        .groupBy(*LISTING, "day")
+        .agg(*[F.max(c).alias(c) for c in COUNTER_COLUMNS])
+    )
+    w = Window.partitionBy(*LISTING).orderBy("day")
+    cols = [F.col("auction_id"), F.col("plate"), F.col("day"), (F.col("day") - F.lag("day").over(w)).alias("gap_days")]
+    for column, prefix in config.COUNTERS:
+        cols.append((F.col(column) - F.coalesce(F.lag(column).over(w), F.lit(0))).alias(f"new_{prefix}"))
+    return daily.select(*cols)

@@ -429,3 +429,8 @@ def feature_table_refresh(spark: SparkSession, base: str) -> DataFrame:
     run_refresh(refresh, dates)
     run_refresh(refresh, [AS_OF])
     return refresh.read().select(*fe.FEATURE_COLUMNS, "bids")
+
+
+def listing_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Daily growth of each counter per listing, from day -15 to the cutoff day."""
+    return eng.listing_activity(_tables(spark, base).kpi_daily, CUTOFF_DAY)
