@@ -1,8 +1,8 @@
 """Incremental upkeep of stored tables: current counters, current forecasts and the feature table.
 
-Each keeps a current table that is replaced version by version (see
-``CurrentTable``), so a stopped run leaves the previous version in place and a
-rerun with the same input writes nothing.
+Large tables are stored partitioned by auction and only the auctions a run
+touches are rewritten; merges are grouped maxima, so rerunning the same input
+writes nothing and a stopped run is completed by running it again.
 """
 
 from __future__ import annotations
@@ -20,22 +20,22 @@ from gavel.operators.selection import eligible_auctions
 from gavel.plans.features import build_features
 from gavel.sources.readers import AuctionTables
 from gavel.sources.schemas import BID_FORECASTS, KPI_DAILY
-from gavel.sources.sinks import CurrentTable, upsert_latest
+from gavel.sources.sinks import AuctionPartitionedTable, CurrentTable, upsert_latest_by_auction
 
 COUNTER_KEY = ["auction_id", "plate", "day"]
 
 
-def refresh_current_counters(spark: SparkSession, path: str, deliveries: DataFrame) -> CurrentTable:
+def refresh_current_counters(spark: SparkSession, path: str, deliveries: DataFrame) -> AuctionPartitionedTable:
     """Upsert counter deliveries: per listing and day the latest ``loaded_at`` wins."""
-    table = CurrentTable(spark, path, KPI_DAILY)
-    upsert_latest(table, kpi_latest_delivery(deliveries), COUNTER_KEY, ["loaded_at"])
+    table = AuctionPartitionedTable(spark, path, schema=KPI_DAILY)
+    upsert_latest_by_auction(table, kpi_latest_delivery(deliveries), COUNTER_KEY, ["loaded_at"])
     return table
 
 
-def merge_forecasts(spark: SparkSession, path: str, runs: DataFrame) -> CurrentTable:
+def merge_forecasts(spark: SparkSession, path: str, runs: DataFrame) -> AuctionPartitionedTable:
     """Upsert published runs into the current forecast table: the latest publication per key wins."""
-    table = CurrentTable(spark, path, BID_FORECASTS)
-    upsert_latest(table, runs, FORECAST_KEY, ["published_at"])
+    table = AuctionPartitionedTable(spark, path, schema=BID_FORECASTS)
+    upsert_latest_by_auction(table, runs, FORECAST_KEY, ["published_at"])
     return table
 
 
@@ -84,43 +84,36 @@ class FeatureTableRefresh:
         self.path = path.rstrip("/")
         self.cutoff_day = cutoff_day
         self.before_id = before_id
-        self.features = CurrentTable(self.spark, f"{self.path}/features")
+        self.features = AuctionPartitionedTable(self.spark, f"{self.path}/features")
         self.progress = CurrentTable(self.spark, f"{self.path}/progress")
 
-    def _done(self) -> tuple[DataFrame | None, int | None]:
-        version = self.progress.current_version()
-        if version is None:
-            return None, None
-        done = self.progress.read(version)
-        table_version = done.select("table_version").limit(1).collect()
-        return done.select("auction_id", "digest"), (table_version[0][0] if table_version else None)
+    def _done(self) -> DataFrame | None:
+        done = self.progress.read()
+        return None if done is None else done.select("auction_id", "digest")
 
     def run(self, run_date: dt.date) -> list[int]:
         """Bring the table up to ``run_date``; returns the auctions (re)computed."""
         due = eligible_auctions(self.tables.auctions, self.before_id, run_date).select("auction_id")
         digests = _fingerprints(self.tables, due).checkpoint()
-        done, table_version = self._done()
+        done = self._done()
         todo_df = digests if done is None else digests.join(done, ["auction_id", "digest"], "left_anti")
         todo = sorted(r["auction_id"] for r in todo_df.select("auction_id").collect())
-        if not todo:
-            return []
-        fresh = build_features(
-            self.tables, self.cutoff_day, training=True, before_id=self.before_id, as_of=run_date, only_auctions=todo
-        )
-        current = self.features.read(table_version) if table_version is not None else None
-        if current is not None:
-            keep = current.join(due, "auction_id", "left_semi").filter(~F.col("auction_id").isin(todo))
-            table = keep.unionByName(fresh)
-        else:
-            table = fresh
-        new_version = self.features.commit(table)
-        record = digests.withColumn("table_version", F.lit(new_version)).withColumn("run_date", F.lit(run_date))
-        self.progress.commit(record)
+        if todo:
+            fresh = build_features(
+                self.tables, self.cutoff_day, training=True, before_id=self.before_id, as_of=run_date, only_auctions=todo
+            )
+            self.features.replace_partitions(fresh)
+        if todo or done is None or digests.subtract(done).limit(1).count() or done.subtract(digests).limit(1).count():
+            self.progress.commit(digests.withColumn("run_date", F.lit(run_date)))
         return todo
 
     def read(self) -> DataFrame | None:
-        _, version = self._done()
-        return None if version is None else self.features.read(version)
+        """The feature table: partitions of the auctions in the last progress record."""
+        done = self._done()
+        table = self.features.read()
+        if done is None or table is None:
+            return None
+        return table.join(F.broadcast(done.select("auction_id")), "auction_id", "left_semi")
 
 
 def run_refresh(refresh: FeatureTableRefresh, run_dates: Iterable[dt.date]) -> dict:

@@ -1,11 +1,13 @@
 """The cutoff-day counter snapshot, maintained from the counter feed read as a stream.
 
 The stream keeps, per listing, the largest value of each counter seen on the
-cutoff day.  State and progress live in the checkpoint location, so a restart
-resumes where the last committed batch ended.  Each micro-batch upserts the
-listings it changed into a current table; a batch id is written once, so a
-batch replayed after a failure changes nothing.  Because a maximum does not
-depend on arrival order, late and repeated rows give the same final table.
+cutoff day.  State and progress live in the checkpoint location (RocksDB state
+store by default, so state larger than memory spills to local disk and is
+snapshotted to the checkpoint), and a restart resumes where the last committed
+batch ended.  Each micro-batch merges the listings it changed into a table
+partitioned by auction, rewriting only the auctions in the batch.  The merge
+takes maxima, so a batch replayed after a failure changes nothing, and late
+and repeated rows give the same final table whatever their arrival order.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gavel import config
 from gavel.sources.schemas import KPI_DAILY
-from gavel.sources.sinks import CurrentTable
+from gavel.sources.sinks import AuctionPartitionedTable
 
 LISTING = ["auction_id", "plate"]
 
@@ -33,13 +35,16 @@ def snapshot_stream(spark: SparkSession, source: str, cutoff_day: int, max_files
     )
 
 
-def _upsert_batch(table: CurrentTable):
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _max_merge(df: DataFrame) -> DataFrame:
+    return df.groupBy(*LISTING).agg(*[F.max(c).alias(c) for c in config.SNAPSHOT_ORDER])
+
+
+def _upsert_batch(table: AuctionPartitionedTable):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if int(batch_id) in table.versions():
-            return
-        current = table.read()
-        merged = batch if current is None else current.join(batch.select(*LISTING), LISTING, "left_anti").unionByName(batch)
-        table.commit(merged, version=int(batch_id))
+        table.merge(batch, _max_merge)
 
     return apply
 
@@ -52,9 +57,15 @@ def run_snapshot_stream(
     cutoff_day: int = config.DEFAULT_CUTOFF_DAY,
     max_files_per_trigger: int | None = None,
     continuous: bool = False,
+    state_store: str | None = ROCKSDB,
 ) -> StreamingQuery:
-    """Start the stream; with ``continuous`` off it processes what is available and stops."""
-    table = CurrentTable(spark, table_path)
+    """Start the stream; with ``continuous`` off it processes what is available and stops.
+
+    A checkpoint must always be resumed with the state store it was made with.
+    """
+    if state_store:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", state_store)
+    table = AuctionPartitionedTable(spark, table_path)
     writer = (
         snapshot_stream(spark, source, cutoff_day, max_files_per_trigger)
         .writeStream.outputMode("update")
@@ -67,4 +78,5 @@ def run_snapshot_stream(
 
 def current_snapshot(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The snapshot table as of the last committed batch."""
-    return CurrentTable(spark, table_path).read()
+    df = AuctionPartitionedTable(spark, table_path).read()
+    return None if df is None else df.select(*LISTING, *config.SNAPSHOT_ORDER)

@@ -58,7 +58,11 @@ def test_forecast_merge_is_order_free_and_idempotent(spark):
     merge_forecasts(spark, p2, run_a)
     t = merge_forecasts(spark, p2, run_a)
     assert rows_of(merge_forecasts(spark, p1, run_b).read()) == rows_of(t.read())
-    assert len(t.versions()) == 2
+    from gavel.operators.forecasts import KEY
+    from gavel.sources.sinks import upsert_latest_by_auction
+
+    assert upsert_latest_by_auction(t, run_a, KEY, ["published_at"]) == []
+    assert upsert_latest_by_auction(t, run_b, KEY, ["published_at"]) == []
     got = {(r["lot_id"], r["plate"]): r["predicted_bids"] for r in t.read().collect()}
     assert got == {(1, "AA"): 0.5, (2, "AA"): 4.0, (2, "None"): 3.0}
 
