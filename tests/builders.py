@@ -1,4 +1,7 @@
-"""Small hand-made input tables for unit tests."""
+"""Small hand-made input tables for unit tests.
+
+Every lot, plate, auction and counter row here is made up for the tests.
+"""
 
 from __future__ import annotations
 
