@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gavel import config
 from gavel.functions import color_family, upper_type, zero_default
-from gavel.operators.sizing import checked_broadcast, per_auction_broadcast
+from gavel.operators.sizing import checked_broadcast, checked_broadcasts, per_auction_broadcast
 from gavel.sources.schemas import LOOKUPS
 
 
@@ -128,10 +128,10 @@ def lookup_dimensions(lots: DataFrame, lookups: dict[str, DataFrame]) -> DataFra
 
     Each lookup holds one row per code and is broadcast after a size check.
     """
+    dims = checked_broadcasts({table: lookups[table].select(code, description) for table, code, description in LOOKUPS})
     out = lots
-    for table, code, description in LOOKUPS:
-        dim = lookups[table].select(code, description)
-        out = out.join(checked_broadcast(dim), code, "left")
+    for table, code, _ in LOOKUPS:
+        out = out.join(dims[table], code, "left")
     return out
 
 

@@ -23,6 +23,18 @@ def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def checked_broadcasts(dfs: dict[str, DataFrame], max_rows: int = MAX_BROADCAST_ROWS) -> dict[str, DataFrame]:
+    """``checked_broadcast`` for several small tables, counted together in one job."""
+    if not dfs:
+        return {}
+    counts = None
+    for name, df in dfs.items():
+        part = df.limit(max_rows + 1).groupBy().count().withColumn("name", F.lit(name))
+        counts = part if counts is None else counts.unionByName(part)
+    sizes = {r["name"]: r["count"] for r in counts.collect()}
+    return {name: F.broadcast(df) if sizes.get(name, 0) <= max_rows else df for name, df in dfs.items()}
+
+
 def per_auction_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast a table holding at most one row per auction.
 
