@@ -84,3 +84,9 @@ def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
     cov = F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")
     r = F.when((F.col("n") >= 2) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
     return agg.select(F.col("n").cast("bigint").alias("n"), r.alias("pearson"))
+
+
+def write_validation_report(report: DataFrame, path: str) -> str:
+    """Store check counts as a small report, one file per run, replacing the previous one."""
+    report.coalesce(1).write.mode("overwrite").parquet(path)
+    return path

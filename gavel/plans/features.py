@@ -215,3 +215,9 @@ def training_features_by_cutoff(
 def reported_columns(cutoff_day: int, with_label: bool, first_day: int = config.FIRST_SERIES_DAY) -> int:
     """Width of a feature table with its counters spread into columns."""
     return len(FEATURE_COLUMNS) - 1 + len(config.counter_keys(cutoff_day, first_day)) + (1 if with_label else 0)
+
+
+def write_features(df: DataFrame, path: str) -> str:
+    """Store a feature table partitioned by auction, replacing only the auctions it holds."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("auction_id").parquet(path)
+    return path

@@ -303,9 +303,13 @@ def missing_snapshot_lots(spark: SparkSession, base: str) -> DataFrame:
 
 def referential_check(spark: SparkSession, base: str) -> DataFrame:
     """Broken references between the inputs."""
+    from gavel.session import work_path
+
     t = _tables(spark, base)
     dims = {name: t.table(name) for name in fe.LOOKUP_TABLES}
-    return quality.referential_check(t.lots, t.auctions, dims, t.kpi_daily, t.projections)
+    report = quality.referential_check(t.lots, t.auctions, dims, t.kpi_daily, t.projections)
+    path = quality.write_validation_report(report, work_path(spark, "validation", fresh=True))
+    return spark.read.parquet(path).select("check", "rows")
 
 
 # Feature tables
