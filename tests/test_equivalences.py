@@ -135,3 +135,16 @@ def test_counters_after_the_cutoff_change_nothing(spark, sf001):
     a = training_features(t, -2, 9999, AS_OF)
     b = training_features(t.with_table("kpi_daily", bumped), -2, 9999, AS_OF)
     assert _rows(a) == _rows(b)
+
+
+def test_tables_by_cutoff_equal_single_cutoff_tables(spark, sf0001):
+    from gavel.plans.features import training_features_by_cutoff
+    from gavel.sources.readers import AuctionTables
+
+    t = AuctionTables(spark, sf0001)
+    together = training_features_by_cutoff(t, (-2, -3, -4), 9999, AS_OF).checkpoint()
+    for c in (-2, -3, -4):
+        one = training_features(t, c, 9999, AS_OF)
+        part = together.filter(F.col("cutoff_day") == c).drop("cutoff_day")
+        assert _rows(part) == _rows(one)
+        assert all(len(r["counters"]) == 6 + 6 * (15 + c) for r in part.limit(3).collect())
