@@ -13,6 +13,8 @@ BLANKS = " \t\n\x0b\f\r"  # white space between words
 SYMBOLS = r"[#*$%&|<>]"
 PUNCTUATION = r"[.,;:!?…。，！？،؟।]"
 
+SEPARATORS = r"\s[|›»•·]\s"  # between the entries of a menu or table row
+
 # Phrases of the sentences that sites put around their articles.
 BOILERPLATE = (
     "all rights reserved",
@@ -58,8 +60,9 @@ def line_passes(line: Column) -> Column:
     symbols = F.regexp_count(line, F.lit(SYMBOLS)) > MAX_SYMBOL_SHARE * F.length(line)
     shouts = F.regexp_count(line, F.lit(r"[!?]{2,}")) * 5 > words
     bare = ~line.rlike(PUNCTUATION) & ((words <= NAVIGATION_WORDS) | (words > UNPUNCTUATED_WORDS))
+    menu = F.regexp_count(line, F.lit(SEPARATORS)) * 4 > words
     boilerplate = F.lower(line).rlike("|".join(BOILERPLATE))
-    return (words == 0) | ~(symbols | shouts | bare | boilerplate)
+    return (words == 0) | ~(symbols | shouts | bare | menu | boilerplate)
 
 
 def _repeats(ordered: str, value, place) -> Column:
