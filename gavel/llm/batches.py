@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Bytes of one Arrow batch sent to a Python worker; a single longer text still travels whole.
-BATCH_BYTES = 16 * 1024 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
 
 # Texts handed to the working function at once, by their summed length in characters.
-PART_CHARS = 4_000_000
+PART_CHARS = 1_000_000
 
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 HITS = "array<struct<item_id:bigint,score:double,overlap:double,question:double,answer:double,first_word:bigint>>"

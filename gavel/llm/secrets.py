@@ -48,7 +48,7 @@ FORMAT_RULES = (
 RULES = BASE_RULES + FORMAT_RULES
 
 _MOST_STRINGS = 64  # alternatives spelled out before a query is cut into separate parts
-_STEP = 4_000_000  # bytes indexed at once
+_STEP = 1_000_000  # bytes indexed at once
 
 # A query is a list of clauses that must all hold; a clause is a list of
 # alternatives, each a set of trigrams that occur together.
