@@ -134,17 +134,16 @@ def listing_activity(kpi: DataFrame, cutoff_day: int, first_day: int = config.FI
     """Per listing and day up to the cutoff, how much each counter grew since the previous day with a row.
 
     Re-deliveries of a day collapse to their largest values first.  ``gap_days``
-    is the distance to that previous day (null on a listing's first day, whose
-    growth counts from zero).  The window spans one listing's days only.
+    is the distance to that previous day, null on a listing's first day.  Growth is
+    counted from the last known value before the day, or from zero if there is none;
+    days before ``first_day`` are known but not reported.
     """
     config.check_cutoff(cutoff_day, first_day)
-    daily = (
-        kpi.filter(F.col("day").between(first_day, cutoff_day))
-        .groupBy(*LISTING, "day")
-        .agg(*[F.max(c).alias(c) for c in COUNTER_COLUMNS])
-    )
+    daily = kpi.filter(F.col("day") <= cutoff_day).groupBy(*LISTING, "day").agg(*[F.max(c).alias(c) for c in COUNTER_COLUMNS])
     w = Window.partitionBy(*LISTING).orderBy("day")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
     cols = [F.col("auction_id"), F.col("plate"), F.col("day"), (F.col("day") - F.lag("day").over(w)).alias("gap_days")]
     for column, prefix in config.COUNTERS:
-        cols.append((F.col(column) - F.coalesce(F.lag(column).over(w), F.lit(0))).alias(f"new_{prefix}"))
-    return daily.select(*cols)
+        known = F.coalesce(F.last(column, ignorenulls=True).over(before), F.lit(0))
+        cols.append((F.col(column) - known).alias(f"new_{prefix}"))
+    return daily.select(*cols).filter(F.col("day") >= first_day)

@@ -68,22 +68,10 @@ def missing_snapshot_lots(lots: DataFrame, kpi: DataFrame, cutoff_day: int) -> D
 
 
 def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
-    """Row count and Pearson correlation; null below two rows or with a constant variable.
-
-    Sums of products are accumulated in one pass, so the correlation is exact
-    for integer inputs up to 2^53.
-    """
-    n = F.count(F.lit(1))
-    sx, sy = F.sum(F.col(x)), F.sum(F.col(y))
-    sxx, syy, sxy = F.sum(F.col(x) * F.col(x)), F.sum(F.col(y) * F.col(y)), F.sum(F.col(x) * F.col(y))
-    agg = df.agg(
-        n.alias("n"), sx.alias("sx"), sy.alias("sy"), sxx.alias("sxx"), syy.alias("syy"), sxy.alias("sxy")
-    )
-    vx = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    vy = F.col("n") * F.col("syy") - F.col("sy") * F.col("sy")
-    cov = F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")
-    r = F.when((F.col("n") >= 2) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
-    return agg.select(F.col("n").cast("bigint").alias("n"), r.alias("pearson"))
+    """Row count and Pearson correlation; null below two rows or with a constant variable."""
+    varied = (F.count(F.lit(1)) >= 2) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    r = F.when(varied, F.corr(F.col(x).cast("double"), F.col(y).cast("double")))
+    return df.agg(F.count(F.lit(1)).cast("bigint").alias("n"), r.alias("pearson"))
 
 
 def write_validation_report(report: DataFrame, path: str) -> str:

@@ -331,8 +331,8 @@ def training_features_by_cutoff(spark: SparkSession, base: str) -> DataFrame:
 
 
 def order_by_auction(spark: SparkSession, base: str) -> DataFrame:
-    """Training feature rows sorted by auction."""
-    return training_features(spark, base).orderBy("auction_id")
+    """Training feature rows sorted by auction; the lot splits a large auction over several ranges."""
+    return training_features(spark, base).orderBy("auction_id", "lot_id")
 
 
 def dataset_shape(spark: SparkSession, base: str) -> DataFrame:

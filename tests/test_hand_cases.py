@@ -150,3 +150,13 @@ def test_cutoff_must_leave_a_series_day(spark):
     for bad in (-15, 0, 1, -20):
         with pytest.raises(ValueError):
             training_features(t, bad, config.DEFAULT_BEFORE_ID, AS_OF)
+
+
+def test_listing_activity_counts_from_the_last_known_value(spark):
+    from gavel.operators.engagement import COUNTER_COLUMNS, listing_activity
+
+    others = [f"cast(0 as bigint) {c}" for c in COUNTER_COLUMNS if c != "cum_bids"]
+    days = [(-16, 10), (-15, 12), (-5, None), (-3, 20), (-3, 19), (-1, 30)]
+    kpi = spark.createDataFrame(days, "day int, cum_bids bigint").selectExpr("1 auction_id", "'ABCD12' plate", "*", *others)
+    found = {r.day: (r.gap_days, r.new_bids) for r in listing_activity(kpi, -2).collect()}
+    assert found == {-15: (1, 2), -5: (10, None), -3: (2, 8)}
