@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavel import config
@@ -58,7 +58,11 @@ def lot_attributes(
 
 def confirmed_lots(lots: DataFrame, status: str = config.CONFIRMED_STATUS) -> DataFrame:
     """Lots with a recorded mileage whose status is exactly ``status`` (case and spaces count)."""
-    return lots.filter(F.col("mileage").isNotNull() & (F.col("status") == F.lit(status)))
+    return lots.filter(confirmed_condition(status))
+
+
+def confirmed_condition(status: str = config.CONFIRMED_STATUS) -> Column:
+    return F.col("mileage").isNotNull() & (F.col("status") == F.lit(status))
 
 
 def real_auctions(
@@ -113,6 +117,30 @@ def eligible_training_lots(lots: DataFrame, auctions: DataFrame, before_id: int,
     return distinct_lots(ranged).join(checked_broadcast(chosen), "auction_id", "inner")
 
 
+def excluded_lots(lots: DataFrame, auctions: DataFrame, before_id: int, as_of: dt.date) -> DataFrame:
+    """Every lot that no model may learn from, with one row per reason.
+
+    Reasons: ``status`` and ``mileage`` for the lot itself, ``auction_id`` for an
+    auction outside the training range, ``auction_unknown``, and for known auctions
+    ``auction_kind`` and ``auction_date``.  Together with the eligible lots these
+    are all lots, and no lot is in both.
+    """
+    real = real_auctions(auctions).select("auction_id", F.lit(True).alias("_real"))
+    dated = auction_date_range(auctions, as_of).select("auction_id", F.lit(True).alias("_dated"))
+    known = auctions.select("auction_id", F.lit(True).alias("_known")).join(real, "auction_id", "left").join(dated, "auction_id", "left")
+    rows = lots.select("lot_id", "auction_id", "status", "mileage").distinct().join(known, "auction_id", "left")
+    reasons = {
+        "status": ~F.col("status").eqNullSafe(config.CONFIRMED_STATUS),
+        "mileage": F.col("mileage").isNull(),
+        "auction_id": ~training_id_condition(before_id),
+        "auction_unknown": F.col("_known").isNull(),
+        "auction_kind": F.col("_known").isNotNull() & F.col("_real").isNull(),
+        "auction_date": F.col("_known").isNotNull() & F.col("_dated").isNull(),
+    }
+    found = F.array_compact(F.array(*[F.when(applies, F.lit(reason)) for reason, applies in reasons.items()]))
+    return rows.select("lot_id", "auction_id", F.explode(found).alias("reason"))
+
+
 def join_training_auctions(lots: DataFrame, auctions: DataFrame) -> DataFrame:
     """Lots with their auction's attributes; lots of unknown auctions drop."""
     return lots.join(checked_broadcast(auctions), "auction_id", "inner")

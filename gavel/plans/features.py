@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavel import config
@@ -34,7 +34,9 @@ from gavel.operators.selection import (
     training_auction_range,
 )
 from gavel.operators.sizing import checked_broadcast
+from gavel.session import stored
 from gavel.sources.readers import AuctionTables
+from gavel.sources.sinks import write_by_auction
 
 FEATURE_COLUMNS = [
     "auction_id",
@@ -118,10 +120,8 @@ def feature_frame(
     aged = lots.withColumn("vehicle_age", vehicle_age("auction_date", "model_year"))
     attrs = lot_attributes(aged, with_label=with_label, keep_codes=True, extra=["vehicle_age"])
     attrs = lookup_dimensions(attrs, {name: tables.table(name) for name in LOOKUP_TABLES})
-    # Every competition measure and the final join read these rows; writing
-    # them once to the checkpoint folder saves repeating the scan and the
-    # de-duplicating shuffle per measure, and survives a lost executor.
-    attrs = attrs.checkpoint()
+    # Every competition measure and the final join read these rows, each other columns.
+    attrs = stored(attrs, "lots")
     with_comp = comp.competition(attrs)
     listing = listing_features(kpi, proj, cutoff_days, comp.price_band_count(attrs), first_day)
     return with_comp.join(listing, ["auction_id", "plate"], "left").withColumn(
@@ -129,14 +129,15 @@ def feature_frame(
     )
 
 
-def _finish(wide: DataFrame, cutoff_day: int, with_label: bool, suffix: str, first_day: int) -> DataFrame:
-    keys = config.counter_keys(cutoff_day, first_day)
+def _counter_map(cutoff_day: int, first_day: int, suffix: str = "") -> Column:
+    """The counters that a cutoff may see, by name; ``suffix`` marks its snapshot columns."""
     snap = set(config.SNAPSHOT_ORDER)
-    counters = F.create_map(*[x for k in keys for x in (F.lit(k), F.col(f"`{k}{suffix}`" if k in snap else k))])
-    cols = [F.col(c) for c in FEATURE_COLUMNS[:-1]] + [counters.alias("counters")]
-    if with_label:
-        cols.append(F.col("bids"))
-    return blank_to_null(wide.select(*cols))
+    keys = config.counter_keys(cutoff_day, first_day)
+    return F.create_map(*[x for k in keys for x in (F.lit(k), F.col(f"`{k}{suffix}`" if k in snap else k))])
+
+
+def _finish(wide: DataFrame, counters: Column, with_label: bool) -> DataFrame:
+    return blank_to_null(wide.select(*FEATURE_COLUMNS[:-1], counters.alias("counters"), *(["bids"] if with_label else [])))
 
 
 def build_features(
@@ -161,7 +162,7 @@ def build_features(
     else:
         lots, kpi, proj = scoring_base(tables, auction_ids if auction_ids is not None else ())
     wide = feature_frame(tables, lots, kpi, proj, [cutoff_day], training, first_day)
-    return _finish(wide, cutoff_day, training, "", first_day)
+    return _finish(wide, _counter_map(cutoff_day, first_day), training)
 
 
 def training_features(
@@ -202,14 +203,12 @@ def training_features_by_cutoff(
         config.check_cutoff(c, first_day)
     lots, kpi, proj = training_base(tables, before_id, as_of or dt.date.today())
     wide = feature_frame(tables, lots, kpi, proj, days, True, first_day)
-    parts = [
-        _finish(wide, c, True, f"@{c}" if len(days) > 1 else "", first_day).withColumn("cutoff_day", F.lit(c))
-        for c in days
+    views = [
+        F.struct(F.lit(c).alias("cutoff_day"), _counter_map(c, first_day, f"@{c}" if len(days) > 1 else "").alias("counters")) for c in days
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    # Exploding one array reads the joined rows once; a union would rerun the plan per cutoff.
+    rows = wide.select(*FEATURE_COLUMNS[:-1], "bids", F.explode(F.array(*views)).alias("_view"))
+    return blank_to_null(rows.select(*FEATURE_COLUMNS[:-1], "_view.counters", "bids", "_view.cutoff_day"))
 
 
 def reported_columns(cutoff_day: int, with_label: bool, first_day: int = config.FIRST_SERIES_DAY) -> int:
@@ -217,7 +216,7 @@ def reported_columns(cutoff_day: int, with_label: bool, first_day: int = config.
     return len(FEATURE_COLUMNS) - 1 + len(config.counter_keys(cutoff_day, first_day)) + (1 if with_label else 0)
 
 
-def write_features(df: DataFrame, path: str) -> str:
-    """Store a feature table partitioned by auction, replacing only the auctions it holds."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("auction_id").parquet(path)
-    return path
+def store_features(df: DataFrame, path: str) -> DataFrame:
+    """Store a feature table partitioned by auction, replacing only the auctions it holds, and read it back."""
+    write_by_auction(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

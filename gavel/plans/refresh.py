@@ -2,7 +2,7 @@
 
 Large tables are stored partitioned by auction and only the auctions a run
 touches are rewritten; merges are grouped maxima, so rerunning the same input
-writes nothing and a stopped run is completed by running it again.
+writes nothing, and the run after a stopped one completes it first.
 """
 
 from __future__ import annotations
@@ -10,14 +10,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel import config
-from gavel.operators.engagement import kpi_latest_delivery
 from gavel.operators.forecasts import KEY as FORECAST_KEY
-from gavel.operators.selection import eligible_auctions
-from gavel.plans.features import build_features
+from gavel.operators.selection import confirmed_condition, eligible_auctions, lookup_dimensions
+from gavel.plans.features import LOOKUP_TABLES, build_features
+from gavel.session import stored
 from gavel.sources.readers import AuctionTables
 from gavel.sources.schemas import BID_FORECASTS, KPI_DAILY
 from gavel.sources.sinks import AuctionPartitionedTable, CurrentTable, upsert_latest_by_auction
@@ -28,7 +28,7 @@ COUNTER_KEY = ["auction_id", "plate", "day"]
 def refresh_current_counters(spark: SparkSession, path: str, deliveries: DataFrame) -> AuctionPartitionedTable:
     """Upsert counter deliveries: per listing and day the latest ``loaded_at`` wins."""
     table = AuctionPartitionedTable(spark, path, schema=KPI_DAILY)
-    upsert_latest_by_auction(table, kpi_latest_delivery(deliveries), COUNTER_KEY, ["loaded_at"])
+    upsert_latest_by_auction(table, deliveries, COUNTER_KEY, ["loaded_at"])
     return table
 
 
@@ -39,27 +39,34 @@ def merge_forecasts(spark: SparkSession, path: str, runs: DataFrame) -> AuctionP
     return table
 
 
-def _fingerprints(tables: AuctionTables, ids: DataFrame) -> DataFrame:
-    """Per auction, a digest of every input row that its features depend on.
+def _digest(df: DataFrame) -> Column:
+    """A sum of row hashes: the same for any row order and file layout, another when a row changes."""
+    return F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
 
-    Row hashes are summed, so the digest ignores row order and file layout but
-    changes when any row of the auction is added, removed or altered.
+
+def _fingerprints(tables: AuctionTables, auctions: DataFrame) -> DataFrame:
+    """Per auction, a digest of the inputs that its features depend on, and whether any lot enters the table.
+
+    Lots are hashed with their decoded lookups, and the auction with its date.
+    Counters are the largest input and only ever delivered anew, so their number
+    of rows and latest delivery stand for them.
     """
-    parts = []
-    for name in ("lots", "kpi_daily", "projections"):
-        df = tables.table(name)
-        parts.append(
-            df.join(ids, "auction_id", "left_semi")
-            .groupBy("auction_id")
-            .agg(
-                F.count(F.lit(1)).alias(f"{name}_rows"),
-                F.sum(F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")).cast("string").alias(f"{name}_sum"),
-            )
-        )
-    out = ids
-    for p in parts:
-        out = out.join(p, "auction_id", "left")
-    return out.select("auction_id", F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in out.columns if c != "auction_id"]).alias("digest"))
+    ids = auctions.select("auction_id")
+    lots = lookup_dimensions(tables.lots.join(ids, "auction_id", "left_semi"), {name: tables.table(name) for name in LOOKUP_TABLES})
+    projections = tables.projections.join(ids, "auction_id", "left_semi")
+    counters = tables.kpi_daily.join(ids, "auction_id", "left_semi")
+    parts = [
+        lots.groupBy("auction_id").agg(_digest(lots).alias("lots"), F.bool_or(confirmed_condition()).alias("has_lots")),
+        projections.groupBy("auction_id").agg(_digest(projections).alias("projections")),
+        counters.groupBy("auction_id").agg(F.count(F.lit(1)).alias("deliveries"), F.max("loaded_at").alias("latest")),
+    ]
+    out = auctions
+    for part in parts:
+        out = out.join(part, "auction_id", "left")
+    inputs = ["auction_date", "lots", "projections", "deliveries", "latest"]
+    # Nulls are skipped by a hash, so each value is hashed together with its name.
+    named = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in inputs]))
+    return out.select("auction_id", F.xxhash64(named).alias("digest"), F.coalesce("has_lots", F.lit(False)).alias("has_lots"))
 
 
 class FeatureTableRefresh:
@@ -87,15 +94,11 @@ class FeatureTableRefresh:
         self.features = AuctionPartitionedTable(self.spark, f"{self.path}/features")
         self.progress = CurrentTable(self.spark, f"{self.path}/progress")
 
-    def _done(self) -> DataFrame | None:
-        done = self.progress.read()
-        return None if done is None else done.select("auction_id", "digest")
-
     def run(self, run_date: dt.date) -> list[int]:
         """Bring the table up to ``run_date``; returns the auctions (re)computed."""
-        due = eligible_auctions(self.tables.auctions, self.before_id, run_date).select("auction_id")
-        digests = _fingerprints(self.tables, due).checkpoint()
-        done = self._done()
+        due = eligible_auctions(self.tables.auctions, self.before_id, run_date).select("auction_id", "auction_date")
+        digests = stored(_fingerprints(self.tables, due), "fingerprints")
+        done = self.progress.read()
         todo_df = digests if done is None else digests.join(done, ["auction_id", "digest"], "left_anti")
         todo = sorted(r["auction_id"] for r in todo_df.select("auction_id").collect())
         if todo:
@@ -103,17 +106,20 @@ class FeatureTableRefresh:
                 self.tables, self.cutoff_day, training=True, before_id=self.before_id, as_of=run_date, only_auctions=todo
             )
             self.features.replace_partitions(fresh)
-        if todo or done is None or digests.subtract(done).limit(1).count() or done.subtract(digests).limit(1).count():
+        if todo or done is None or not done.join(digests, "auction_id", "left_anti").isEmpty():
             self.progress.commit(digests.withColumn("run_date", F.lit(run_date)))
         return todo
 
     def read(self) -> DataFrame | None:
-        """The feature table: partitions of the auctions in the last progress record."""
-        done = self._done()
-        table = self.features.read()
+        """The feature table: the auctions of the last progress record that have lots to learn from.
+
+        An auction whose lots have all been withdrawn keeps its old partition,
+        which is no longer read.
+        """
+        done, table = self.progress.read(), self.features.read()
         if done is None or table is None:
             return None
-        return table.join(F.broadcast(done.select("auction_id")), "auction_id", "left_semi")
+        return table.join(done.filter("has_lots").select("auction_id"), "auction_id", "left_semi")
 
 
 def run_refresh(refresh: FeatureTableRefresh, run_dates: Iterable[dt.date]) -> dict:

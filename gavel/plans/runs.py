@@ -23,6 +23,7 @@ from gavel.functions import (
     vehicle_age as _vehicle_age,
     zero_default,
 )
+from gavel.ml import drift
 from gavel.ml.encoding import coerce_numerics
 from gavel.operators import competition as comp
 from gavel.operators import engagement as eng
@@ -30,7 +31,7 @@ from gavel.operators import forecasts as fc
 from gavel.operators import quality
 from gavel.operators import selection as sel
 from gavel.plans import features as fe
-from gavel.session import apply_job_settings
+from gavel.session import apply_job_settings, stored, work_path
 from gavel.sources.readers import AuctionTables
 
 CUTOFF_DAY = config.DEFAULT_CUTOFF_DAY
@@ -93,6 +94,12 @@ def eligible_training_lots(spark: SparkSession, base: str) -> DataFrame:
     return _eligible(_tables(spark, base)).select("lot_id", "auction_id", "plate", "auction_date")
 
 
+def excluded_lots(spark: SparkSession, base: str) -> DataFrame:
+    """Lots kept out of training, with each reason."""
+    t = _tables(spark, base)
+    return sel.excluded_lots(t.lots, t.auctions, BEFORE_ID, AS_OF)
+
+
 def select_auction(spark: SparkSession, base: str) -> DataFrame:
     """Stored rows each source contributes to the selected auctions."""
     t = _tables(spark, base)
@@ -235,7 +242,7 @@ def competition_features(spark: SparkSession, base: str) -> DataFrame:
     The price band is reported only for lots that take part in it themselves:
     a plate, a vehicle type and a non-negative price.
     """
-    lots = _eligible_typed(_tables(spark, base)).checkpoint()
+    lots = stored(_eligible_typed(_tables(spark, base)), "lots")
     bands = comp.price_band_count(lots).withColumnRenamed("n", "_band")
     out = comp.competition(lots).join(bands, ["auction_id", "plate"], "left")
     own = F.col("plate").isNotNull() & F.col("vehicle_type").isNotNull() & (F.col("ref_price") >= 0)
@@ -282,7 +289,7 @@ def max_projection(spark: SparkSession, base: str) -> DataFrame:
 def attach_lot_features(spark: SparkSession, base: str) -> DataFrame:
     """Band count, cutoff-day counters and projection of each eligible lot."""
     t = _tables(spark, base)
-    lots = _eligible_typed(t).checkpoint()
+    lots = stored(_eligible_typed(t), "lots")
     listing = eng.listing_features(t.kpi_daily, t.projections, [CUTOFF_DAY], comp.price_band_count(lots))
     out = lots.select("lot_id", "auction_id", "plate").join(listing, ["auction_id", "plate"], "left")
     return out.select(
@@ -303,7 +310,6 @@ def missing_snapshot_lots(spark: SparkSession, base: str) -> DataFrame:
 
 def referential_check(spark: SparkSession, base: str) -> DataFrame:
     """Broken references between the inputs."""
-    from gavel.session import work_path
 
     t = _tables(spark, base)
     dims = {name: t.table(name) for name in fe.LOOKUP_TABLES}
@@ -315,14 +321,27 @@ def referential_check(spark: SparkSession, base: str) -> DataFrame:
 # Feature tables
 
 
+def _training(spark: SparkSession, base: str, before_id: int = BEFORE_ID) -> DataFrame:
+    return fe.training_features(_tables(spark, base), CUTOFF_DAY, before_id, AS_OF)
+
+
+def _scoring(spark: SparkSession, base: str) -> DataFrame:
+    return fe.scoring_features(_tables(spark, base), [SCORED_AUCTION], CUTOFF_DAY)
+
+
 def training_features(spark: SparkSession, base: str) -> DataFrame:
-    """Labelled feature table of every eligible past lot."""
-    return fe.training_features(_tables(spark, base), CUTOFF_DAY, BEFORE_ID, AS_OF)
+    """Labelled feature table of every eligible past lot, as stored."""
+    return fe.store_features(_training(spark, base), work_path(spark, "training_features", fresh=True))
 
 
 def scoring_features(spark: SparkSession, base: str) -> DataFrame:
-    """Unlabelled feature table of the scored auction."""
-    return fe.scoring_features(_tables(spark, base), [SCORED_AUCTION], CUTOFF_DAY)
+    """Unlabelled feature table of the scored auction, as stored."""
+    return fe.store_features(_scoring(spark, base), work_path(spark, "scoring_features", fresh=True))
+
+
+def feature_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Numeric features of the scored auction beside those of the auctions before it."""
+    return drift.feature_drift(_training(spark, base, MODEL_BEFORE_ID), _scoring(spark, base), CUTOFF_DAY)
 
 
 def training_features_by_cutoff(spark: SparkSession, base: str) -> DataFrame:
@@ -332,13 +351,15 @@ def training_features_by_cutoff(spark: SparkSession, base: str) -> DataFrame:
 
 def order_by_auction(spark: SparkSession, base: str) -> DataFrame:
     """Training feature rows sorted by auction; the lot splits a large auction over several ranges."""
-    return training_features(spark, base).orderBy("auction_id", "lot_id")
+    return _training(spark, base).orderBy("auction_id", "lot_id")
 
 
 def dataset_shape(spark: SparkSession, base: str) -> DataFrame:
     """Rows and reported columns of the training and scoring tables."""
-    train = training_features(spark, base)
-    score = scoring_features(spark, base)
+    t = _tables(spark, base)
+    # Each lot has one row in its feature table, so the lots entering it are its rows.
+    train = fe.training_base(t, BEFORE_ID, AS_OF)[0]
+    score = fe.scoring_base(t, [SCORED_AUCTION])[0]
     rows = [
         train.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit("training_features").alias("dataset"), "rows", F.lit(fe.reported_columns(CUTOFF_DAY, True)).alias("columns")
@@ -352,7 +373,7 @@ def dataset_shape(spark: SparkSession, base: str) -> DataFrame:
 
 def label_snapshot_correlation(spark: SparkSession, base: str) -> DataFrame:
     """Correlation of final bids with cutoff-day cumulative bids."""
-    df = training_features(spark, base).select(
+    df = _training(spark, base).select(
         F.coalesce(F.col("counters")["cum_bids"], F.lit(0)).cast("double").alias("x"),
         F.coalesce("bids", F.lit(0)).cast("double").alias("y"),
     )
@@ -361,13 +382,13 @@ def label_snapshot_correlation(spark: SparkSession, base: str) -> DataFrame:
 
 def normalize_categories(spark: SparkSession, base: str) -> DataFrame:
     """The nine categoricals of the training table, trimmed, blanks as OTRO."""
-    df = training_features(spark, base)
+    df = _training(spark, base)
     return df.select("lot_id", *[normalize_category(c).alias(c) for c in config.CATEGORICALS])
 
 
 def coerce_numeric(spark: SparkSession, base: str) -> DataFrame:
     """Numeric features, counters and label of the training table as doubles."""
-    return coerce_numerics(training_features(spark, base), CUTOFF_DAY)
+    return coerce_numerics(_training(spark, base), CUTOFF_DAY)
 
 
 # Forecast log
@@ -388,6 +409,18 @@ def prediction_summary(spark: SparkSession, base: str) -> DataFrame:
     return fc.prediction_summary(_tables(spark, base).bid_forecasts)
 
 
+def auction_forecast_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Forecast total, share of lots below one bid and actual total of every scored auction."""
+    t = _tables(spark, base)
+    return fc.auction_forecast_summary(t.bid_forecasts, t.lots, t.auctions, AS_OF)
+
+
+def forecast_vs_projection(spark: SparkSession, base: str) -> DataFrame:
+    """Errors of current forecasts and of external projections on the same lots, per cutoff."""
+    t = _tables(spark, base)
+    return fc.forecast_vs_projection(fc.latest_forecasts(t.bid_forecasts), t.lots, eng.max_projection(t.projections))
+
+
 def forecast_accuracy(spark: SparkSession, base: str) -> DataFrame:
     """Current forecasts against final bids, per auction and cutoff."""
     t = _tables(spark, base)
@@ -400,7 +433,6 @@ def forecast_accuracy(spark: SparkSession, base: str) -> DataFrame:
 def kpi_latest_delivery(spark: SparkSession, base: str) -> DataFrame:
     """The current counter table after upserting every delivery, then the same deliveries again."""
     from gavel.plans.refresh import refresh_current_counters
-    from gavel.session import work_path
 
     path = work_path(spark, "current_counters", fresh=True)
     deliveries = _tables(spark, base).kpi_daily
@@ -411,7 +443,6 @@ def kpi_latest_delivery(spark: SparkSession, base: str) -> DataFrame:
 def merge_forecasts(spark: SparkSession, base: str) -> DataFrame:
     """The current forecast table after upserting the published runs, older runs last, then again."""
     from gavel.plans.refresh import merge_forecasts as merge
-    from gavel.session import work_path
 
     path = work_path(spark, "current_forecasts", fresh=True)
     log = _tables(spark, base).bid_forecasts
@@ -426,7 +457,6 @@ def merge_forecasts(spark: SparkSession, base: str) -> DataFrame:
 def feature_table_refresh(spark: SparkSession, base: str) -> DataFrame:
     """The training feature table kept up to date run by run: yearly runs, then quarterly, then a rerun."""
     from gavel.plans.refresh import FeatureTableRefresh, run_refresh
-    from gavel.session import work_path
 
     refresh = FeatureTableRefresh(_tables(spark, base), work_path(spark, "feature_refresh", fresh=True), CUTOFF_DAY, BEFORE_ID)
     dates = [dt.date(2022, 12, 31), dt.date(2023, 12, 31), dt.date(2024, 12, 31), dt.date(2025, 12, 31), AS_OF]

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: runtime re-planning with skew handling,
 # UTC timestamps and Arrow transfer for the few pandas steps.
@@ -74,10 +73,12 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return "/".join(segments)
 
 
-def local_path(path: str) -> str | None:
-    """The file-system path behind a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back.
+
+    Later steps then read only the columns they need, and a lost executor costs
+    no recomputation.
+    """
+    path = work_path(df.sparkSession, name, fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

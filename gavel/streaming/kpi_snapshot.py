@@ -44,7 +44,9 @@ def _max_merge(df: DataFrame) -> DataFrame:
 
 def _upsert_batch(table: AuctionPartitionedTable):
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # the merge reads it several times, and each read would rerun the stateful plan
         table.merge(batch, _max_merge)
+        batch.unpersist()
 
     return apply
 
