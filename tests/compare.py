@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import math
 import os
+import re
 from pathlib import Path
 
 import duckdb
@@ -25,9 +26,12 @@ INPUT_TABLES = (
 
 
 def reference_sql(name: str) -> str | None:
-    """The reference SQL file ``<name>.sql`` beside the library code, if there is one."""
+    """The reference SQL file ``<name>.sql`` beside the library code, if there is one.
+
+    A query over another one names it in braces.
+    """
     hits = sorted(PACKAGE.rglob(f"{name}.sql"))
-    return hits[0].read_text() if hits else None
+    return re.sub(r"\{([a-z_]+)\}", lambda m: reference_sql(m[1]), hits[0].read_text()) if hits else None
 
 
 def duckdb_rows(base: str, sql: str):
