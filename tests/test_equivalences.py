@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from builders import lot, tables
 from gavel.operators import competition as comp
 from gavel.operators.ranking import global_row_index, running_total
-from gavel.plans.features import training_features
+from gavel.plans.features import scoring_features, training_features
+from gavel.sources.readers import AuctionTables
 
 AS_OF = dt.date(2026, 3, 31)
 
@@ -91,9 +92,7 @@ def test_features_do_not_depend_on_partitioning(spark):
 
 
 def test_training_plan_shape(spark, sf001):
-    from gavel.plans import runs
-
-    df = runs.training_features(spark, sf001)
+    df = training_features(AuctionTables(spark, sf001), -2, 9999, AS_OF)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
@@ -102,9 +101,7 @@ def test_training_plan_shape(spark, sf001):
 
 
 def test_scoring_reads_only_chosen_auctions(spark, sf001):
-    from gavel.plans import runs
-
-    plan = runs.scoring_features(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    plan = scoring_features(AuctionTables(spark, sf001), [1432], -2)._jdf.queryExecution().executedPlan().toString()
     assert "In(auction_id, [1432])" in plan or "EqualTo(auction_id,1432)" in plan
 
 
@@ -117,9 +114,6 @@ def _rows(df):
 
 
 def test_training_and_scoring_rows_agree_on_an_eligible_auction(spark, sf001):
-    from gavel.plans.features import scoring_features
-    from gavel.sources.readers import AuctionTables
-
     t = AuctionTables(spark, sf001)
     train = training_features(t, -2, 9999, AS_OF).filter(F.col("auction_id") == 1400)
     score = scoring_features(t, [1400], -2)
@@ -127,8 +121,6 @@ def test_training_and_scoring_rows_agree_on_an_eligible_auction(spark, sf001):
 
 
 def test_counters_after_the_cutoff_change_nothing(spark, sf001):
-    from gavel.sources.readers import AuctionTables
-
     t = AuctionTables(spark, sf001)
     later = F.col("day") > -2
     bumped = t.kpi_daily.withColumn("cum_bids", F.when(later, F.col("cum_bids") + 1000).otherwise(F.col("cum_bids")))
@@ -139,7 +131,6 @@ def test_counters_after_the_cutoff_change_nothing(spark, sf001):
 
 def test_tables_by_cutoff_equal_single_cutoff_tables(spark, sf0001):
     from gavel.plans.features import training_features_by_cutoff
-    from gavel.sources.readers import AuctionTables
 
     t = AuctionTables(spark, sf0001)
     together = training_features_by_cutoff(t, (-2, -3, -4), 9999, AS_OF).checkpoint()
