@@ -154,12 +154,11 @@ def node_features(nodes: list[Node]) -> np.ndarray:
     for n in nodes:
         above = nodes[n.parent] if n.parent >= 0 else n
         chars = max(n.chars, 1)
-        rows.append(
-            (
-                n.under, n.main, n.framed, n.good, n.bad, n.depth, n.tag in PROSE, n.tag in INLINE, np.log1p(n.chars), n.linked / chars,
-                n.stops / chars, np.log1p(n.nodes), n.chars / n.nodes, n.prose / chars, n.chars / max(above.chars, 1), n.index, above.children,
-            )
-        )
+        place = (n.under, n.main, n.framed, n.good, n.bad, n.depth)
+        kind = (n.tag in PROSE, n.tag in INLINE)
+        density = (np.log1p(n.chars), n.linked / chars, n.stops / chars, np.log1p(n.nodes), n.chars / n.nodes, n.prose / chars)
+        siblings = (n.chars / max(above.chars, 1), n.index, above.children)
+        rows.append((*place, *kind, *density, *siblings))
     return np.array(rows, np.float64)
 
 
