@@ -4,19 +4,20 @@ URLs that a rule allows and URLs that a rule blocks each train a variable-order
 Markov model over characters.  A URL without a rule is judged by the difference
 of its log-likelihoods under the two models, divided by its length, against a
 threshold calibrated on labelled URLs that were kept out of training.
+
+Both models are one table of exact n-gram counts, which grows with the URLs and is
+never gathered in one place: probabilities are joined on from the shorter n-grams
+to the longer ones, and the URLs are joined with the longest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavel.llm.batches import with_text_columns
+from gavel.session import checkpoint_root
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ALLOW, BLOCK = "allow", "block"
@@ -24,22 +25,14 @@ ALLOW, BLOCK = "allow", "block"
 # Host and path prefix, with the verdict for the host and all of its subdomains.
 HOST_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 
-ORDERS = 5  # longest context, in characters
-SLOTS = 1 << 16  # counters of each order; n-grams share them by hash, which bounds the model
+LONGEST = 6  # characters of an n-gram: the one predicted, after a context of up to five
 SMOOTHING = 2.0  # weight of the shorter context against the counts of the longer one
-ALPHABET = 128
+CHAR_BITS = 7  # an n-gram is one number, with its last character in the lowest bits
+START, END = 2, 3  # control characters that stand for both ends of a URL
+_STARTS = sum(START << CHAR_BITS * i for i in range(LONGEST))
 _BINS = 200  # of the calibration histogram, per unit of log-likelihood difference
 
 
-@dataclass(frozen=True)
-class UrlModel:
-    """Counts by verdict, order and slot, of n-grams and of their contexts; and the least score that is allowed."""
-
-    grams: np.ndarray
-    contexts: np.ndarray
-    threshold: float = 0.0
-
-
 def url_parts(url: Column) -> tuple[Column, Column]:
     """Lower-cased host and path; both empty for a null url or one without ``://``."""
     at = F.instr(url, "://")
@@ -59,88 +52,76 @@ def host_rule(host: Column, path: Column, rules: dict[str, str] = HOST_RULES) ->
     return found
 
 
-def _hashed(urls: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every character: the url it belongs to and, by order, the slots of its n-gram and of its context."""
-    raw = [u.encode("utf-8", "surrogatepass").lower() for u in urls]
-    pad = b"\x02" * ORDERS
-    code = np.frombuffer(b"".join(pad + r + b"\x03" for r in raw), np.uint8).astype(np.uint64)
-    code = np.where((code >= 48) & (code <= 57), np.uint64(48), np.minimum(code, np.uint64(ALPHABET - 1)))  # digits say nothing by their value
-    sizes = np.array([len(r) + 1 for r in raw])
-    owner = np.repeat(np.arange(len(raw)), sizes + ORDERS)
-    begins = np.repeat(np.cumsum(sizes + ORDERS) - sizes - ORDERS, sizes + ORDERS)
-    real = np.arange(len(code)) - begins >= ORDERS
-    context = np.zeros(len(code), np.uint64)
-    grams, contexts = [], []
-    for order in range(ORDERS + 1):
-        if order:
-            context = context * np.uint64(1000003) + np.roll(code, order) + np.uint64(1)
-        mixed = (context * np.uint64(131) + code + np.uint64(7)) * np.uint64(0x9E3779B97F4A7C15)
-        grams.append((mixed >> np.uint64(48))[real])
-        contexts.append(((context * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48))[real])
-    return owner[real], np.stack(grams).astype(np.int64), np.stack(contexts).astype(np.int64)
-
-
-def _log_likelihoods(model: UrlModel, verdict: int, grams: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    p = np.full(grams.shape[1], 1 / ALPHABET)
-    for order in range(ORDERS + 1):
-        p = (model.grams[verdict, order, grams[order]] + SMOOTHING * p) / (model.contexts[verdict, order, contexts[order]] + SMOOTHING)
-    return np.log(np.minimum(p, 1.0))
-
-
-def _scorer(model: UrlModel):
-    def score(urls: list[str]) -> dict[str, list]:
-        if not urls:
-            return {"score": []}
-        owner, grams, contexts = _hashed([u or "" for u in urls])
-        ratio = _log_likelihoods(model, 1, grams, contexts) - _log_likelihoods(model, 0, grams, contexts)
-        mean = np.bincount(owner, ratio, len(urls)) / np.bincount(owner, minlength=len(urls))
-        return {"score": [float(m) if u else None for m, u in zip(mean, urls, strict=True)]}
-
-    return score
-
-
-def url_scores(urls: DataFrame, model: UrlModel) -> DataFrame:
-    """``score`` in place of ``url``: how much likelier each character is among allowed than among blocked URLs."""
-    return with_text_columns(urls, "url", lambda: _scorer(model), {"score": "double"})
-
-
-def _counts(labelled: DataFrame) -> UrlModel | None:
-    """N-gram counts of all labelled URLs, summed in each task and then over the tasks."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, 2, ORDERS + 1, SLOTS), np.int64)
-        for batch in batches:
-            allowed = np.array(batch.column("allowed").to_pylist(), int)
-            owner, grams, contexts = _hashed(batch.column("url").to_pylist())
-            for order in range(ORDERS + 1):
-                for kind, slots in enumerate((grams[order], contexts[order])):
-                    found = np.bincount(allowed[owner] * SLOTS + slots, minlength=2 * SLOTS)
-                    total[kind, :, order] += found.reshape(2, SLOTS)
-        flat = total.reshape(-1)
-        cells = np.flatnonzero(flat)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(flat[cells])], ["cell", "n"])
-
-    rows = labelled.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(2 * 2 * (ORDERS + 1) * SLOTS, np.float32)
-    total[rows["cell"].to_numpy(np.int64)] = rows["n"].to_numpy(np.float32)
-    grams, contexts = total.reshape(2, 2, ORDERS + 1, SLOTS)
-    return UrlModel(grams, contexts) if all(contexts[v, 0].any() for v in (0, 1)) else None
-
-
-def _threshold(model: UrlModel, held: DataFrame) -> float:
-    """The score that leaves equal shares of held-out allowed and blocked URLs on the wrong side."""
-    bins = F.floor(F.col("score") * _BINS).alias("bin")
-    rows = url_scores(held, model).groupBy("allowed", bins).count().collect()
+def url_grams(urls: list[str | None]) -> list[np.ndarray]:
+    """The n-gram that ends at each character of each URL, and first the one of the start alone.
+
+    A-Z are lower-cased, digits count as one character, and so do all bytes
+    outside ASCII.  Null and empty URLs have none.
+    """
+    raw = [(u or "").encode("utf-8", "surrogatepass").lower() for u in urls]
+    code = np.frombuffer(b"".join(bytes([START]) * LONGEST + r + bytes([END]) for r in raw), np.uint8).astype(np.int64)
+    code = np.where((code >= 48) & (code <= 57), 48, np.minimum(code, (1 << CHAR_BITS) - 1))
+    grams = sum(np.roll(code, i) << CHAR_BITS * i for i in range(LONGEST))
+    ends = np.cumsum([len(r) + LONGEST + 1 for r in raw])
+    return [grams[end - len(r) - 2 : end] if r else grams[:0] for r, end in zip(raw, ends, strict=True)]
+
+
+def _last(gram: str, size: int) -> Column:
+    return F.col(gram).bitwiseAND(F.lit((1 << CHAR_BITS * size) - 1))
+
+
+def gram_ratios(counts: DataFrame) -> DataFrame:
+    """``ratio`` for every ``gram``: the logarithm of how much likelier its last character is among allowed URLs.
+
+    ``counts`` holds how often each n-gram stands in ``allowed`` and in ``blocked``
+    URLs.  Each probability is smoothed by that after a context one shorter.
+    """
+    sums = [F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked")]
+    even = F.lit(1 / (1 << CHAR_BITS))
+    known = counts.agg(*sums).select(F.lit(0).cast("bigint").alias("gram"), "allowed", "blocked", even.alias("p_allowed"), even.alias("p_blocked"))
+    for size in range(1, LONGEST + 1):
+        context = known.select(F.col("gram").alias("_context"), F.col("allowed").alias("_allowed"), F.col("blocked").alias("_blocked"))
+        shorter = known.select(F.col("gram").alias("_shorter"), "p_allowed", "p_blocked")
+        if size <= 3:  # at most 128 * 128 rows
+            context, shorter = F.broadcast(context), F.broadcast(shorter)
+        grams = counts.groupBy(_last("gram", size).alias("gram")).agg(*sums)
+        grams = grams.join(context, F.shiftright("gram", CHAR_BITS) == F.col("_context")).join(shorter, _last("gram", size - 1) == F.col("_shorter"))
+        smoothed = [
+            ((F.col(side) + SMOOTHING * F.col(f"p_{side}")) / (F.col(f"_{side}") + SMOOTHING)).alias(f"p_{side}") for side in ("allowed", "blocked")
+        ]
+        known = grams.select("gram", "allowed", "blocked", *smoothed).checkpoint()
+    return known.select("gram", F.ln(F.col("p_allowed") / F.col("p_blocked")).alias("ratio"))
+
+
+def url_scores(urls: DataFrame) -> DataFrame | None:
+    """``row`` and ``score`` of every URL: the mean ratio of its characters.
+
+    ``urls`` has a distinct ``row``, the ``url``, and ``allowed``, which is null for
+    URLs not to learn from.  Null and empty URLs are left out.  Returns None unless
+    there are both allowed and blocked URLs.
+    """
+    coded = with_text_columns(urls, "url", lambda: lambda texts: {"grams": url_grams(texts)}, {"grams": "array<bigint>"})
+    grams = coded.select("row", "allowed", F.explode("grams").alias("gram"))
+    counts = grams.groupBy("gram").agg(F.count_if("allowed").alias("allowed"), F.count_if(~F.col("allowed")).alias("blocked")).checkpoint()
+    if not all(counts.agg(F.max("allowed"), F.max("blocked")).first()):
+        return None
+    placed = grams.select("row", "gram").where(F.col("gram") != _STARTS)
+    return placed.join(gram_ratios(counts), "gram").groupBy("row").agg(F.avg("ratio").alias("score"))
+
+
+def balanced_threshold(scored: DataFrame) -> float:
+    """The ``score`` that leaves equal shares of ``allowed`` and of blocked URLs on the wrong side."""
+    rows = scored.groupBy("allowed", F.floor(F.col("score") * _BINS).alias("bin")).count().collect()
     blocked = {r["bin"]: r["count"] for r in rows if not r["allowed"]}
     allowed = {r["bin"]: r["count"] for r in rows if r["allowed"]}
     if not blocked or not allowed:
         return 0.0
-    total = {id(side): sum(side.values()) for side in (blocked, allowed)}
+    n_blocked, n_allowed = sum(blocked.values()), sum(allowed.values())
     cuts = range(min(min(blocked), min(allowed)), max(max(blocked), max(allowed)) + 2)
 
     def worse(cut: int) -> float:
-        passed = sum(n for b, n in blocked.items() if b >= cut) / total[id(blocked)]
-        lost = sum(n for b, n in allowed.items() if b < cut) / total[id(allowed)]
+        passed = sum(n for b, n in blocked.items() if b >= cut) / n_blocked
+        lost = sum(n for b, n in allowed.items() if b < cut) / n_allowed
         return max(passed, lost)
 
     least = min(map(worse, cuts))
@@ -148,32 +129,26 @@ def _threshold(model: UrlModel, held: DataFrame) -> float:
     return best[len(best) // 2] / _BINS
 
 
-def fit_urls(labelled: DataFrame) -> UrlModel | None:
-    """Learn from rows with ``url`` and ``allowed``; a fifth of the distinct URLs, by hash, is kept for the threshold.
-
-    Returns None unless there are both allowed and blocked URLs.
-    """
-    known = labelled.where("url is not null and url != ''").select("url", "allowed")
-    held = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
-    model = _counts(known.where(~held))
-    return model and UrlModel(model.grams, model.contexts, _threshold(model, known.where(held)))
-
-
 def filter_urls(pages: DataFrame, rules: dict[str, str] = HOST_RULES) -> DataFrame:
-    """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the model's ``score`` of every page.
+    """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the models' ``score`` of every page.
 
-    The verdict is the rule's, else the model's.  A URL that is null or empty has
-    no score and is allowed, as is every URL without a rule where the rules label
-    no URLs of both kinds.  Repeated rows are judged alike.
+    The verdict is the rule's, else the models'.  They learn from the URLs with a
+    rule, but for a fifth of the distinct ones, by hash, which sets the threshold.
+    A URL that is null or empty has no score and is allowed, as is every URL
+    without a rule where the rules label no URLs of both kinds.  Repeated rows are
+    judged alike.
     """
+    checkpoint_root(pages.sparkSession)
     host, path = url_parts(F.col("url"))
     parts = pages.select("page_id", "url").withColumns({"host": host, "path": path}).withColumn("rule", host_rule(F.col("host"), F.col("path"), rules))
     by_rule = F.create_map(*[F.lit(x) for item in rules.items() for x in item])[F.col("rule")]
-    model = fit_urls(parts.where("rule is not null").select("url", (by_rule == ALLOW).alias("allowed")))
-    if model is None:
-        scored = parts.drop("url").withColumn("score", F.lit(None).cast("double"))
-        threshold = 0.0
+    parts = parts.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    held = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
+    scores = url_scores(parts.select("row", "url", F.when(~held, by_rule == ALLOW).alias("allowed")))
+    if scores is None:
+        scored, threshold = parts.withColumn("score", F.lit(None).cast("double")), 0.0
     else:
-        scored, threshold = url_scores(parts, model), model.threshold
+        scored = parts.join(scores, "row", "left").checkpoint()
+        threshold = balanced_threshold(scored.where(held & F.col("score").isNotNull() & F.col("rule").isNotNull()).select("score", (by_rule == ALLOW).alias("allowed")))
     verdict = F.coalesce(by_rule, F.when(F.col("score") < threshold, BLOCK).otherwise(ALLOW))
     return scored.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score")

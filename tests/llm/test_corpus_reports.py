@@ -1,5 +1,6 @@
 """Reports that compare documents, against brute force and exact properties."""
 
+import math
 import os
 import random
 import zlib
@@ -226,6 +227,36 @@ def test_url_rules_and_model(spark):
     assert (found[910].verdict, found[911].verdict) == ("allow", "block")
 
 
+def test_url_scores_match_plain_models(spark):
+    """Made-up addresses, some of them learned from, against counts kept in dictionaries."""
+    rows = [(1, "http://a.b/News12", True), (2, "http://a.c/news", True), (3, "http://win.b/é", False), (4, "http://a.b/win", None), (5, "", None), (6, None, True)]
+    rows += [(7, "http://a.b/News12", True)]
+
+    def grams(url, size):
+        chars = ["0" if c.isdigit() else c for c in (url.encode().lower().decode("latin-1"))]
+        chars = ["<"] * 6 + ["~" if c > "\x7e" else c for c in chars] + [">"]
+        return [tuple(chars[i - size + 1 : i + 1]) for i in range(5, len(chars))]
+
+    def chance(url, side):
+        learned = [u for _, u, allowed in rows if u and allowed is side]
+        counts = [defaultdict(int) for _ in range(7)]
+        for u in learned:
+            for size in range(7):
+                for gram in grams(u, size) if size else [()] * len(grams(u, 1)):
+                    counts[size][gram] += 1
+        total = []
+        for gram in grams(url, 6)[1:]:
+            p = 1 / 128
+            for size in range(1, 7):
+                part = gram[6 - size :]
+                p = (counts[size][part] + 2 * p) / (counts[size - 1][part[:-1]] + 2)
+            total.append(math.log(p))
+        return sum(total) / len(total)
+
+    found = {r.row: r.score for r in urls.url_scores(spark.createDataFrame(rows, "row bigint, url string, allowed boolean")).collect()}
+    assert found == pytest.approx({i: chance(u, True) - chance(u, False) for i, u, _ in rows if u})
+
+
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <nav><ul><li><a href="/a">Home</a></li><li><a href="/b">More</a></li></ul></nav><div class="ad">Buy this now.</div>
 %s<h1>The   mill &amp; the river</h1><p><b>It stood there, for years.<br><p>Nobody asked&nbsp;who owned it, or why.</p><p>%s</p>%s
