@@ -6,11 +6,16 @@ segment has a linear code of covering radius 1, the anchors: every segment value
 lies within one bit of an anchor.  Fingerprints are copied to every anchor within
 covering radius plus segment threshold, so any two close fingerprints meet at the
 anchor nearest to either of them, and only fingerprints at one anchor are compared.
+
+Three segments have 131,072 anchors or more each, at which the fingerprints of a
+very large corpus would crowd.  Two segments find the same links with eight times
+as many copies, but over 134 million anchors each.
 """
 
 from __future__ import annotations
 
 import itertools
+from functools import reduce
 
 import numpy as np
 import xxhash
@@ -22,8 +27,9 @@ from gavel.llm.components import component_roots
 from gavel.session import checkpoint_root
 
 SEED = 42
-SEGMENTS = ((0, 21), (21, 21), (42, 22))  # first bit and width
-CHECKS = 4  # parity checks of the code on each segment
+BITS = 64
+FARTHEST = 5  # bits of distance that the codes cover with few enough copies
+CROWDED = 1 << 27  # distinct fingerprints from which comparing them costs more than copying them to longer segments
 _BLOCK = 500_000  # shingles counted at once
 
 
@@ -54,15 +60,21 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     return with_text_columns(docs, "text", lambda: lambda texts: {"fp": [fingerprint(t, shingle) for t in texts]}, {"fp": "bigint"})
 
 
+def parity_checks(width: int) -> int:
+    """Checks of the largest code of covering radius 1 on ``width`` bits."""
+    return (width + 1).bit_length() - 1
+
+
 def anchor_offsets(width: int, reach: int) -> list[list[int]]:
     """For each syndrome of a segment's code, what to flip to get to the anchors within ``reach`` bits.
 
-    Bit i of a value is checked by the binary digits of 1 + i mod 15, so every
-    syndrome is that of a single bit and the covering radius is 1.  The nearest
-    anchor comes first.
+    With c checks, bit i of a value is checked by the binary digits of
+    1 + i mod (2^c - 1), so every syndrome is that of a single bit and the covering
+    radius is 1.  The nearest anchor comes first.
     """
-    columns = [1 + i % (2**CHECKS - 1) for i in range(width)]
-    found: list[list[int]] = [[] for _ in range(2**CHECKS)]
+    syndromes = 2 ** parity_checks(width)
+    columns = [1 + i % (syndromes - 1) for i in range(width)]
+    found: list[list[int]] = [[] for _ in range(syndromes)]
     for weight in range(reach + 1):
         for bits in itertools.combinations(range(width), weight):
             syndrome = 0
@@ -72,40 +84,45 @@ def anchor_offsets(width: int, reach: int) -> list[list[int]]:
     return found
 
 
-def at_anchors(prints: DataFrame, distance: int) -> DataFrame:
+def at_anchors(prints: DataFrame, distance: int, segments: int = 3) -> DataFrame:
     """Each fingerprint at every anchor in reach: the row's columns with ``segment``, ``anchor`` and ``home``.
 
     ``home`` marks the one nearest anchor.
     """
-    segments = []
-    for k, (first, width) in enumerate(SEGMENTS):
+    placed = []
+    for k in range(segments):
+        first, width = BITS * k // segments, BITS * (k + 1) // segments - BITS * k // segments
         value = F.shiftrightunsigned("fp", first).bitwiseAND(F.lit((1 << width) - 1))
-        syndrome = F.lit(1)
-        for check in range(CHECKS):
-            mask = sum(1 << i for i in range(width) if (1 + i % (2**CHECKS - 1)) >> check & 1)
+        checks, syndrome = parity_checks(width), F.lit(1)
+        for check in range(checks):
+            mask = sum(1 << i for i in range(width) if (1 + i % (2**checks - 1)) >> check & 1)
             syndrome = syndrome + F.bit_count(value.bitwiseAND(F.lit(mask))) % 2 * (1 << check)
-        table = F.array(*[F.array(*map(F.lit, flips)) for flips in anchor_offsets(width, 1 + distance // len(SEGMENTS))])
+        rows = (", ".join(f"{flip}L" for flip in flips) for flips in anchor_offsets(width, 1 + distance // segments))
+        table = F.expr(f"array({', '.join(f'array({row})' for row in rows)})")
         offsets = F.element_at(table, syndrome.cast("int"))
-        segments.append(prints.select("*", F.lit(k).alias("segment"), value.alias("_value"), F.posexplode(offsets).alias("_nth", "_flip")))
-    placed = segments[0].unionByName(segments[1]).unionByName(segments[2])
-    return placed.withColumn("anchor", F.col("_value").bitwiseXOR(F.col("_flip"))).withColumn("home", F.col("_nth") == 0).drop("_value", "_nth", "_flip")
+        placed.append(prints.select("*", F.lit(k).alias("segment"), value.alias("_value"), F.posexplode(offsets).alias("_nth", "_flip")))
+    copies = reduce(DataFrame.unionByName, placed)
+    return copies.withColumn("anchor", F.col("_value").bitwiseXOR(F.col("_flip"))).withColumn("home", F.col("_nth") == 0).drop("_value", "_nth", "_flip")
 
 
-def linked_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
+def linked_fingerprints(prints: DataFrame, distance: int = 4, segments: int | None = None) -> DataFrame:
     """The least fingerprint linked to each distinct ``fp`` over steps of at most ``distance`` bits, as (``fp``, ``root``).
 
     Large groups of near copies would give a square number of links.  They are
     joined first by comparing each fingerprint only with one leader per anchor;
-    after that, only pairs in different groups are compared further.
+    after that, only pairs in different groups are compared further.  The number of
+    ``segments`` (2 or 3) changes the cost and not the links; by default it follows
+    the number of fingerprints.
     """
+    segments = segments or (3 if prints.count() < CROWDED else 2)
     close = F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp"))) <= distance
     here = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("segment", "anchor")]
-    placed = at_anchors(prints, distance)
+    placed = at_anchors(prints, distance, segments)
     leaders = placed.groupBy("segment", "anchor").agg(F.min("fp").alias("fp"))
     first = placed.alias("a").join(leaders.alias("b"), [*here, F.col("a.fp") != F.col("b.fp"), close])
     grouped = component_roots(first.select(F.col("a.fp").alias("u"), F.col("b.fp").alias("v")))
     known = prints.join(grouped.withColumnRenamed("node", "fp"), "fp", "left").select("fp", F.coalesce("root", "fp").alias("root")).checkpoint()
-    placed = at_anchors(known, distance)
+    placed = at_anchors(known, distance, segments)
     rest = placed.where("home").alias("a").join(placed.alias("b"), [*here, F.col("a.root") != F.col("b.root"), close])
     merged = component_roots(rest.select(F.col("a.root").alias("u"), F.col("b.root").alias("v")).distinct())
     merged = merged.select(F.col("node").alias("root"), F.col("root").alias("top"))
@@ -114,8 +131,8 @@ def linked_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
 
 def _grouped(docs: DataFrame, shingle: int, distance: int) -> tuple[DataFrame, DataFrame]:
     """``doc_id`` and ``fp`` of every document, and ``root`` and ``component_id`` of every ``fp``."""
-    if not 0 <= distance < 2 * len(SEGMENTS):
-        raise ValueError("the codes cover a distance of 0 to 5 bits")
+    if not 0 <= distance <= FARTHEST:
+        raise ValueError(f"the codes cover a distance of 0 to {FARTHEST} bits")
     checkpoint_root(docs.sparkSession)
     prints = fingerprints(documents_of(docs), shingle).checkpoint()
     own = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint()

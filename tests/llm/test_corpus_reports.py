@@ -45,13 +45,14 @@ def test_near_duplicates_match_brute_force(spark, sf001):
     assert sorted(r.doc_id for r in simhash.one_per_group(docs).collect()) == sorted(set(expected.values()))
 
 
-def test_close_fingerprints_always_meet(spark):
+@pytest.mark.parametrize("segments", [2, 3])
+def test_close_fingerprints_always_meet(spark, segments):
     """Made-up fingerprints in clusters and chains around each other."""
     draw = random.Random(5)
     base = [draw.getrandbits(64) for _ in range(40)]
     prints = base + [b ^ sum(1 << k for k in draw.sample(range(64), draw.randint(1, 7))) for b in base for _ in range(12)]
     signed = [(p - 2**64 if p >= 2**63 else p,) for p in set(prints)]
-    found = {r.fp: r.root for r in simhash.linked_fingerprints(spark.createDataFrame(signed, "fp bigint"), 4).collect()}
+    found = {r.fp: r.root for r in simhash.linked_fingerprints(spark.createDataFrame(signed, "fp bigint"), 4, segments).collect()}
     expected = plain_components(dict(enumerate(p % 2**64 for (p,) in signed)), 4)
     groups, wanted = defaultdict(set), defaultdict(set)
     for i, (p,) in enumerate(signed):
