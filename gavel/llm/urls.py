@@ -77,15 +77,20 @@ def gram_ratios(counts: DataFrame) -> DataFrame:
     URLs.  Each probability is smoothed by that after a context one shorter.
     """
     sums = [F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked")]
-    even = F.lit(1 / (1 << CHAR_BITS))
-    known = counts.agg(*sums).select(F.lit(0).cast("bigint").alias("gram"), "allowed", "blocked", even.alias("p_allowed"), even.alias("p_blocked"))
+    total, even = counts.agg(*sums).first(), F.lit(1 / (1 << CHAR_BITS))
+    known = None
     for size in range(1, LONGEST + 1):
-        context = known.select(F.col("gram").alias("_context"), F.col("allowed").alias("_allowed"), F.col("blocked").alias("_blocked"))
-        shorter = known.select(F.col("gram").alias("_shorter"), "p_allowed", "p_blocked")
-        if size <= 3:  # at most 128 * 128 rows
-            context, shorter = F.broadcast(context), F.broadcast(shorter)
         grams = counts.groupBy(_last("gram", size).alias("gram")).agg(*sums)
-        grams = grams.join(context, F.shiftright("gram", CHAR_BITS) == F.col("_context")).join(shorter, _last("gram", size - 1) == F.col("_shorter"))
+        if known is None:
+            all_of = {f"_{side}": F.lit(total[side] or 0) for side in ("allowed", "blocked")}
+            grams = grams.withColumns({**all_of, "p_allowed": even, "p_blocked": even})
+        else:
+            context = known.select(F.col("gram").alias("_context"), F.col("allowed").alias("_allowed"), F.col("blocked").alias("_blocked"))
+            shorter = known.select(F.col("gram").alias("_shorter"), "p_allowed", "p_blocked")
+            if size <= 3:  # at most 128 * 128 rows
+                context, shorter = F.broadcast(context), F.broadcast(shorter)
+            grams = grams.join(context, F.shiftright("gram", CHAR_BITS) == F.col("_context"))
+            grams = grams.join(shorter, _last("gram", size - 1) == F.col("_shorter"))
         smoothed = [
             ((F.col(side) + SMOOTHING * F.col(f"p_{side}")) / (F.col(f"_{side}") + SMOOTHING)).alias(f"p_{side}") for side in ("allowed", "blocked")
         ]
