@@ -32,6 +32,7 @@ TREES, DEPTH = 12, 4
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SILENT = frozenset("script style template noscript head title svg math iframe object select button textarea canvas audio video".split())
+IN_HEAD = frozenset("html head title base basefont bgsound link meta style script template noscript noframes".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption dd dt td th li".split())
 FRAME = frozenset("nav footer aside form header menu dialog".split())
@@ -76,9 +77,15 @@ class PageParser(HTMLParser):
         self.block = self.link = 0
         self.texts: list[tuple[int, int, str]] = []
 
+    def _only_head_open(self) -> bool:
+        """Whether nothing but the head silences: its end tag is optional, so what cannot stand in it ends it."""
+        return bool(self.silent) and set(self.silent) == {"head"}
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD and self._only_head_open():
+            self.silent.clear()
         if self.silent:
-            if tag in SILENT:
+            if tag in SILENT or tag == "noframes":
                 self.silent.append(tag)
             return
         if tag in SILENT:
@@ -126,6 +133,8 @@ class PageParser(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip() and self._only_head_open():
+            self.silent.clear()
         if self.silent:
             return
         self.texts.append((self.open[-1], self.block, data))

@@ -264,6 +264,14 @@ PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>
 <div class="comments"><p>First! A reader wrote this, and more.</p></div><footer>&copy; example.org, all of it.</footer></body></html>"""
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<body>", "", "<select><option>No</select>"])
+def test_a_head_without_end_tag_ends_where_the_body_starts(spark, start):
+    """Made-up pages; the end tag of a head is optional."""
+    head = "<html><head><meta charset=utf-8><title>No</title>\n<noscript><img src=x>No</noscript><noframes>No</noframes><script>var t='<p>';</script>\n"
+    pages = spark.createDataFrame([(1, f"{head}{start}The mill stood there.</body></html>")], "page_id bigint, html string")
+    assert articles.extract_articles(pages).first().text == "The mill stood there."
+
+
 def test_articles_of_marked_and_unmarked_pages(spark, sf001):
     """Made-up pages with and without an article element."""
     body = "The brothers ground wheat, and the valley had bread. " * 5
