@@ -12,12 +12,15 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.llm.batches import HITS, documents_of, with_text_columns
+from gavel.session import work_path
 
 ITEMS_PER_INDEX = 20_000  # shipped to every task; a larger benchmark is searched in several parts
 BLOCK = 32  # items of one block
@@ -141,18 +144,21 @@ class ItemIndex:
         return [sorted(f.values(), key=lambda h: h["item_id"]) for f in found]
 
 
-def _indexes(benchmark: DataFrame) -> list[ItemIndex]:
-    """The benchmark in parts of bounded size; long items get parts of their own, since they need longer passages."""
+def _indexes(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """The benchmark in parts of bounded size, of which only one exists at a time: each is released when the next is asked for.
+
+    Long items get parts of their own, since they need longer passages, and fewer of them fill a part.
+    """
     items = benchmark.where("item_id is not null").select("item_id", "text").where(F.col("text").rlike(r"\w")).distinct()
     length = F.greatest(F.ceil(F.log2(F.size(F.split("text", r"\s+")) / 64) / 3), F.lit(0)).alias("band")
     bands = {r["band"]: r["count"] for r in items.groupBy(length).count().collect()}
-    parts = []
     for band, count in sorted(bands.items()):
-        n = -(-count // (ITEMS_PER_INDEX // 2))
+        n = -(-count * 8**band // (ITEMS_PER_INDEX // 2))
         for part in range(n):
             own = items.where(length == band).where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == part)
-            parts.append(ItemIndex(sorted((r["item_id"], r["text"]) for r in own.collect())))
-    return parts
+            shared = benchmark.sparkSession.sparkContext.broadcast(ItemIndex(sorted((r["item_id"], r["text"]) for r in own.collect())))
+            yield shared
+            shared.destroy()
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -162,34 +168,42 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     the item's five-word shingles (0.8 at least), ``question`` and ``answer`` (share
     of their words), and ``first_word`` of the passage.  Null and empty texts and
     items without a word match nothing; repeated documents each get their rows.
+    The documents are searched once for each part of the benchmark, and what is
+    found is stored in the shared folder before the next part is built.
     """
-    spark, found = docs.sparkSession, None
-    for index in _indexes(benchmark):
-        shared = spark.sparkContext.broadcast(index)
+    spark, path, schema = docs.sparkSession, work_path(docs.sparkSession, "leaks", fresh=True), None
+    for shared in _indexes(benchmark):
         hits = with_text_columns(docs, "text", lambda shared=shared: lambda texts: {"hits": shared.value.search(texts)}, {"hits": HITS})
         hits = hits.select("doc_id", F.inline("hits"))
-        found = hits if found is None else found.unionByName(hits)
-    if found is None:
+        hits.write.mode("append").parquet(path)
+        schema = hits.schema
+    if schema is None:
         return spark.createDataFrame([], "doc_id bigint, item_id bigint, score double, overlap double, question double, answer double, first_word bigint")
-    return found
+    return spark.read.schema(schema).parquet(path)
 
 
 def without_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item, with all of their columns.
 
     Documents are told apart by their text, so rows with null or repeated ids are
-    judged on their own.
+    judged on their own.  Checksums of the texts to drop are stored in the shared
+    folder, one part of the benchmark after the other.
     """
-    for index in _indexes(benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast(index)
+    spark, path, checksum = docs.sparkSession, work_path(docs.sparkSession, "leaks", fresh=True), F.sha2(docs["text"], 256)
+    searched = False
+    for shared in _indexes(benchmark):
         marked = with_text_columns(
-            docs.withColumn("_searched", F.col("text")),
-            "_searched",
-            lambda shared=shared: lambda texts: {"_leaks": [bool(h) for h in shared.value.search(texts)]},
-            {"_leaks": "boolean"},
+            docs.select(checksum.alias("leak"), "text"),
+            "text",
+            lambda shared=shared: lambda texts: {"leaks": [bool(h) for h in shared.value.search(texts)]},
+            {"leaks": "boolean"},
         )
-        docs = marked.where("not _leaks").drop("_leaks")
-    return docs
+        marked.where("leaks").select("leak").write.mode("append").parquet(path)
+        searched = True
+    if not searched:
+        return docs
+    leaks = spark.read.schema("leak string").parquet(path)
+    return docs.join(leaks, checksum == leaks["leak"], "left_anti")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import weakref
 import zlib
 from collections import defaultdict
 
@@ -199,6 +200,26 @@ def test_contaminated_documents_are_found(spark, sf001):
     assert decontamination.contamination_report(docs, items.limit(0)).count() == 0
 
 
+def test_a_large_benchmark_is_searched_one_part_at_a_time(spark, monkeypatch):
+    """Made-up items and documents; no part may be built while an earlier one is still held."""
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(12))) for i in range(12)]
+    docs = [(i, f"before {text} after") for i, text in items] + [(50, "nothing of it"), (None, None), (0, "other words")]
+    docs, items = spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string")
+    held, counts, build = weakref.WeakSet(), [], decontamination.ItemIndex.__init__
+
+    def counted(self, part):
+        counts.append(len(held))
+        held.add(self)
+        build(self, part)
+
+    monkeypatch.setattr(decontamination.ItemIndex, "__init__", counted)
+    monkeypatch.setattr(decontamination, "ITEMS_PER_INDEX", 8)
+    found = decontamination.find_contamination(docs, items)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(12)]
+    assert sorted(r.text or "" for r in decontamination.without_contamination(docs, items).collect()) == ["", "nothing of it", "other words"]
+    assert counts == [0] * 6
+
+
 def test_retrieval_matches_full_scoring():
     import numpy as np
 
