@@ -62,6 +62,7 @@ class ItemIndex:
         self.parts = [tuple(set(words_of(p)) for p in question_and_answer(t)) for _, t in items]
         words = [words_of(t) for _, t in items]
         self.shingles = [shingles(w) for w in words]
+        self.runs = [min(SHINGLE, len(w)) for w in words]  # words of each item's shingles
         self.stride = max(32, max(map(len, words), default=0))
         counts = [Counter(w) for w in words]
         held = Counter(t for c in counts for t in c)
@@ -129,19 +130,22 @@ class ItemIndex:
         earlier = inner > 0
         keys = np.unique(np.concatenate([passage, passage[earlier] - 1]) * len(self.terms) + np.concatenate([known[at], known[at][earlier]]))
         found: list[dict[int, dict]] = [{} for _ in texts]
-        seen: dict[int, tuple[set, set]] = {}
+        seen: dict[int, tuple[list, set, dict[int, set]]] = {}
         for p, item, score in self.retrieve(keys // len(self.terms), keys % len(self.terms), LEAST_SCORE):
             i = int(np.searchsorted(first, p, "right") - 1)
             begin = (p - int(first[i])) * self.stride
             if p not in seen:
                 window = words[i][begin : begin + 2 * self.stride]
-                seen = {p: (set(window), shingles(window))}
-            vocabulary, runs = seen[p]
-            overlap = _share(self.shingles[item], runs) if len(vocabulary) >= 1 else 0.0
+                seen = {p: (window, set(window), {})}
+            window, vocabulary, cut = seen[p]
+            size = self.runs[item]
+            if size not in cut:
+                cut[size] = shingles(window, size)
+            overlap = _share(self.shingles[item], cut[size])
             question, answer = (_share(part, vocabulary) for part in self.parts[item])
             if overlap >= LEAST_OVERLAP and min(question, answer) >= LEAST_PART and score > found[i].get(item, {"score": 0})["score"]:
                 found[i][item] = {"item_id": self.ids[item], "score": score, "overlap": overlap, "question": question, "answer": answer, "first_word": begin}
-        return [sorted(f.values(), key=lambda h: h["item_id"]) for f in found]
+        return [[f[item] for item in sorted(f)] for f in found]
 
 
 def _indexes(benchmark: DataFrame) -> Iterator[Broadcast]:
@@ -149,14 +153,14 @@ def _indexes(benchmark: DataFrame) -> Iterator[Broadcast]:
 
     Long items get parts of their own, since they need longer passages, and fewer of them fill a part.
     """
-    items = benchmark.where("item_id is not null").select("item_id", "text").where(F.col("text").rlike(r"\w")).distinct()
+    items = benchmark.select("item_id", "text").where(F.col("text").rlike(r"\w")).distinct()
     length = F.greatest(F.ceil(F.log2(F.size(F.split("text", r"\s+")) / 64) / 3), F.lit(0)).alias("band")
     bands = {r["band"]: r["count"] for r in items.groupBy(length).count().collect()}
     for band, count in sorted(bands.items()):
         n = -(-count * 8**band // (ITEMS_PER_INDEX // 2))
         for part in range(n):
             own = items.where(length == band).where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == part)
-            shared = benchmark.sparkSession.sparkContext.broadcast(ItemIndex(sorted((r["item_id"], r["text"]) for r in own.collect())))
+            shared = benchmark.sparkSession.sparkContext.broadcast(ItemIndex([(r["item_id"], r["text"]) for r in own.sort("item_id", "text").collect()]))
             yield shared
             shared.destroy()
 
@@ -168,6 +172,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     the item's five-word shingles (0.8 at least), ``question`` and ``answer`` (share
     of their words), and ``first_word`` of the passage.  Null and empty texts and
     items without a word match nothing; repeated documents each get their rows.
+    An item of fewer than five words is found where all of its words follow each
+    other, and an item with a null id is searched like any other.
     The documents are searched once for each part of the benchmark, and what is
     found is stored in the shared folder before the next part is built.
     """
@@ -185,6 +191,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item, with all of their columns.
 
+    Items of fewer than five words and items with a null id count, too.
     Documents are told apart by their text, so rows with null or repeated ids are
     judged on their own.  Checksums of the texts to drop are stored in the shared
     folder, one part of the benchmark after the other.

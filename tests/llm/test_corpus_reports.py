@@ -200,6 +200,18 @@ def test_contaminated_documents_are_found(spark, sf001):
     assert decontamination.contamination_report(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_and_items_without_id_are_found(spark):
+    """Made-up items of one to five words, two of them without an id."""
+    items = [(1, "Zanzibar"), (2, "blue whale"), (3, "seven times eight"), (None, "mount of four winds"), (None, "who wrote the old song"), (4, "five words stand right here")]
+    texts = ["they sailed to Zanzibar in the spring", "a blue, whale of a time was had", "whale and blue are words", "seven times eight", "seven eight times over and over"]
+    texts += ["on the mount of four winds it snowed", "tell me who wrote the old song, please", "five words stand right here now"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    items = spark.createDataFrame(items, "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_contamination(docs, items).collect()}
+    assert found == {(0, 1), (1, 2), (3, 3), (5, None), (6, None), (7, 4)}
+    assert {r.doc_id for r in decontamination.without_contamination(docs, items).collect()} == {2, 4}
+
+
 def test_a_large_benchmark_is_searched_one_part_at_a_time(spark, monkeypatch):
     """Made-up items and documents; no part may be built while an earlier one is still held."""
     items = [(i, " ".join(f"w{i}x{k}" for k in range(12))) for i in range(12)]
