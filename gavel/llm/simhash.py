@@ -163,8 +163,10 @@ def one_per_group(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataF
     """
     prints, components = _grouped(docs, shingle, distance)
     components = components.checkpoint()
-    first = prints.join(components, "fp").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    counted = first.groupBy(F.col("doc_id").alias("_kept_id")).agg(F.count("*").alias("_rows")).checkpoint()
+    # All rows of an id count, as those of other groups would be kept along with the first of its own.
+    stays = F.max(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    counted = prints.join(components, "fp").groupBy(F.col("doc_id").alias("_kept_id")).agg(F.count("*").alias("_rows"), stays.alias("_stays"))
+    counted = counted.where("_stays").drop("_stays").checkpoint()
     same = docs["doc_id"].eqNullSafe(F.col("_kept_id"))
     single = docs.join(counted.where("_rows = 1"), same, "left_semi")
     # Few rows share an id: these are fingerprinted again to keep one for each group.

@@ -72,6 +72,15 @@ def test_near_duplicates_of_odd_rows(odd_documents):
     assert simhash.near_duplicates(odd_documents.limit(0)).count() == 0
 
 
+def test_one_of_a_group_stays_where_ids_are_shared_between_groups(spark):
+    """Made-up texts; rows of different groups share an id or have none."""
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
+    rows = [(5, a), (5, b), (3, b), (None, c), (None, d), (8, d), (9, "alone in its group")]
+    kept = simhash.one_per_group(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(5, a), (3, b), (None, c), (8, d), (9, "alone in its group")}
+    assert kept.count() == 5
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(200).selectExpr("id u", "id + 1 v").unionByName(spark.createDataFrame([(500, 501), (501, 501)], "u bigint, v bigint"))
     found = {r.node: r.root for r in component_roots(links).collect()}
