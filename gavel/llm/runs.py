@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gavel.llm import articles, decontamination, languages, licenses, packing, quality, secrets, sharding, simhash, urls
+from gavel.llm import articles, clusters, codes, decontamination, languages, licenses, packing, products, quality, secrets, sharding, simhash, urls
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +59,18 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of every document."""
     return languages.language_report(_table(spark, folder, "documents"))
+
+
+def nearest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest inner products with every hundredth vector."""
+    return products.top_products(_table(spark, folder, "embeddings"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector and its distance to the centroid."""
+    return clusters.cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A four-byte code of every vector, with its error."""
+    return codes.encode_vectors(_table(spark, folder, "embeddings"))
