@@ -27,7 +27,7 @@ SELECT e.lot_id, e.auction_id,
        (count(*) OVER (PARTITION BY e.auction_id, e.brand, e.model))::BIGINT AS similar_lots,
        (count(*) OVER (PARTITION BY e.auction_id))::BIGINT AS lots_in_auction,
        h.brand_hhi,
-       CASE WHEN e.plate IS NOT NULL AND upper(e.family) IS NOT NULL AND e.ref_price >= 0 THEN b.n END::BIGINT AS price_band_count
+       b.n::BIGINT AS price_band_count
 FROM elig e
 LEFT JOIN hhi h ON e.auction_id = h.auction_id
 LEFT JOIN band b ON e.auction_id = b.auction_id AND e.plate = b.plate

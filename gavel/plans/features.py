@@ -103,25 +103,28 @@ def scoring_base(tables: AuctionTables, auction_ids: Iterable[int]) -> tuple[Dat
     return lots, select_auction(tables.kpi_daily, ids), select_auction(tables.projections, ids)
 
 
-def feature_frame(
-    tables: AuctionTables,
-    lots: DataFrame,
-    kpi: DataFrame,
-    proj: DataFrame,
-    cutoff_days: list[int],
-    with_label: bool,
-    first_day: int = config.FIRST_SERIES_DAY,
-) -> DataFrame:
-    """Lots joined with every feature, counters still as columns.
+def lot_rows(tables: AuctionTables, lots: DataFrame, with_label: bool) -> DataFrame:
+    """Attributes, age and decoded lookups of the lots that enter a feature table.
 
-    With several cutoffs the snapshot columns are suffixed ``@<cutoff>`` and
-    the series runs up to the latest cutoff.
+    They are stored, since every competition measure, the final join and the
+    encoding read these rows, each other columns.
     """
     aged = lots.withColumn("vehicle_age", vehicle_age("auction_date", "model_year"))
     attrs = lot_attributes(aged, with_label=with_label, keep_codes=True, extra=["vehicle_age"])
-    attrs = lookup_dimensions(attrs, {name: tables.table(name) for name in LOOKUP_TABLES})
-    # Every competition measure and the final join read these rows, each other columns.
-    attrs = stored(attrs, "lots")
+    return stored(lookup_dimensions(attrs, {name: tables.table(name) for name in LOOKUP_TABLES}), "lots")
+
+
+def training_lots(tables: AuctionTables, before_id: int = config.DEFAULT_BEFORE_ID, as_of: dt.date | None = None) -> DataFrame:
+    """The stored rows of the lots that a training table holds, without what the auction adds."""
+    return lot_rows(tables, training_base(tables, before_id, as_of or dt.date.today())[0], True)
+
+
+def feature_frame(attrs: DataFrame, kpi: DataFrame, proj: DataFrame, cutoff_days: list[int], first_day: int = config.FIRST_SERIES_DAY) -> DataFrame:
+    """Stored lot rows joined with every feature, counters still as columns.
+
+    With several cutoffs the snapshot columns are suffixed ``@<cutoff>`` and
+    the series runs up to the latest cutoff.
+    """
     with_comp = comp.competition(attrs)
     listing = listing_features(kpi, proj, cutoff_days, comp.price_band_count(attrs), first_day)
     return with_comp.join(listing, ["auction_id", "plate"], "left").withColumn(
@@ -140,7 +143,7 @@ def _finish(wide: DataFrame, counters: Column, with_label: bool) -> DataFrame:
     return blank_to_null(wide.select(*FEATURE_COLUMNS[:-1], counters.alias("counters"), *(["bids"] if with_label else [])))
 
 
-def build_features(
+def features_and_lots(
     tables: AuctionTables,
     cutoff_day: int = config.DEFAULT_CUTOFF_DAY,
     *,
@@ -150,8 +153,8 @@ def build_features(
     auction_ids: Iterable[int] | None = None,
     first_day: int = config.FIRST_SERIES_DAY,
     only_auctions: Iterable[int] | None = None,
-) -> DataFrame:
-    """The training (labelled) or scoring feature table at one cutoff day.
+) -> tuple[DataFrame, DataFrame]:
+    """The training (labelled) or scoring feature table at one cutoff day, and the lot rows it is built on.
 
     ``only_auctions`` restricts a training table to some of the eligible
     auctions; their rows equal those of the full table.
@@ -161,8 +164,14 @@ def build_features(
         lots, kpi, proj = training_base(tables, before_id, as_of or dt.date.today(), only_auctions)
     else:
         lots, kpi, proj = scoring_base(tables, auction_ids if auction_ids is not None else ())
-    wide = feature_frame(tables, lots, kpi, proj, [cutoff_day], training, first_day)
-    return _finish(wide, _counter_map(cutoff_day, first_day), training)
+    attrs = lot_rows(tables, lots, training)
+    wide = feature_frame(attrs, kpi, proj, [cutoff_day], first_day)
+    return _finish(wide, _counter_map(cutoff_day, first_day), training), attrs
+
+
+def build_features(tables: AuctionTables, cutoff_day: int = config.DEFAULT_CUTOFF_DAY, **options) -> DataFrame:
+    """The feature table of ``features_and_lots`` alone."""
+    return features_and_lots(tables, cutoff_day, **options)[0]
 
 
 def training_features(
@@ -202,7 +211,7 @@ def training_features_by_cutoff(
     for c in days:
         config.check_cutoff(c, first_day)
     lots, kpi, proj = training_base(tables, before_id, as_of or dt.date.today())
-    wide = feature_frame(tables, lots, kpi, proj, days, True, first_day)
+    wide = feature_frame(lot_rows(tables, lots, True), kpi, proj, days, first_day)
     views = [
         F.struct(F.lit(c).alias("cutoff_day"), _counter_map(c, first_day, f"@{c}" if len(days) > 1 else "").alias("counters")) for c in days
     ]
@@ -216,7 +225,13 @@ def reported_columns(cutoff_day: int, with_label: bool, first_day: int = config.
     return len(FEATURE_COLUMNS) - 1 + len(config.counter_keys(cutoff_day, first_day)) + (1 if with_label else 0)
 
 
-def store_features(df: DataFrame, path: str) -> DataFrame:
-    """Store a feature table partitioned by auction, replacing only the auctions it holds, and read it back."""
-    write_by_auction(df, path)
+def store_features(df: DataFrame, path: str, cutoff_day: int, first_day: int = config.FIRST_SERIES_DAY) -> DataFrame:
+    """Store a feature table partitioned by auction, replacing only the auctions it holds, and read it back.
+
+    Only the values of the counters go through the shuffle of the write; their
+    names, the same in every row, are put back behind it.
+    """
+    names = F.array(*[F.lit(k) for k in config.counter_keys(cutoff_day, first_day)])
+    values = df.withColumn("counters", F.map_values("counters"))
+    write_by_auction(values, path, finish=lambda spread: spread.withColumn("counters", F.map_from_arrays(names, "counters")))
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,26 +45,60 @@ def _digest(df: DataFrame) -> Column:
     return F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
 
 
-def _fingerprints(tables: AuctionTables, auctions: DataFrame) -> DataFrame:
+FILE = ["file_path", "file_size", "file_modification_time"]
+
+
+def _about_file() -> list[Column]:
+    return [F.col("_metadata")[name].alias(name) for name in FILE]
+
+
+def _file_digests(counters: DataFrame, files: list[str]) -> DataFrame:
+    """Per file and auction, a digest of the counter rows; only ``files`` are read."""
+    read = counters.where(F.col("_metadata")["file_path"].isin(files))
+    return read.groupBy(*_about_file(), "auction_id").agg(_digest(counters).alias("digest"))
+
+
+def counter_digests(tables: AuctionTables, seen: CurrentTable) -> DataFrame:
+    """A digest of the counter rows of each auction; files read by an earlier run are not read again.
+
+    ``seen`` keeps the digests of each file with its size and time of change.  As
+    digests are sums, those of an auction's files add up to the auction's.  Counters
+    that are not stored in files are read whole.
+    """
+    counters, spark = tables.kpi_daily, tables.spark
+    files = counters.inputFiles()
+    if not files:
+        return counters.groupBy("auction_id").agg(_digest(counters).alias("counters"))
+    # Listing files as binary ones gives their size and time without opening them.
+    listed = spark.read.format("binaryFile").load([unquote(f) for f in files]).select(*_about_file())
+    before = seen.read()
+    fresh = listed if before is None else listed.join(before, FILE, "left_anti")
+    changed = [r["file_path"] for r in fresh.select("file_path").collect()]
+    if changed:
+        # A file without rows keeps its place, so that it is not new next time.
+        digests = fresh.join(_file_digests(counters, changed), FILE, "left")
+        seen.commit(digests if before is None else before.join(listed, FILE, "left_semi").unionByName(digests))
+    current = seen.read().join(listed, FILE, "left_semi").where(F.col("auction_id").isNotNull())
+    return current.groupBy("auction_id").agg(F.sum("digest").alias("counters"))
+
+
+def _fingerprints(tables: AuctionTables, auctions: DataFrame, counters: DataFrame) -> DataFrame:
     """Per auction, a digest of the inputs that its features depend on, and whether any lot enters the table.
 
     Lots are hashed with their decoded lookups, and the auction with its date.
-    Counters are the largest input and only ever delivered anew, so their number
-    of rows and latest delivery stand for them.
     """
     ids = auctions.select("auction_id")
     lots = lookup_dimensions(tables.lots.join(ids, "auction_id", "left_semi"), {name: tables.table(name) for name in LOOKUP_TABLES})
     projections = tables.projections.join(ids, "auction_id", "left_semi")
-    counters = tables.kpi_daily.join(ids, "auction_id", "left_semi")
     parts = [
         lots.groupBy("auction_id").agg(_digest(lots).alias("lots"), F.bool_or(confirmed_condition()).alias("has_lots")),
         projections.groupBy("auction_id").agg(_digest(projections).alias("projections")),
-        counters.groupBy("auction_id").agg(F.count(F.lit(1)).alias("deliveries"), F.max("loaded_at").alias("latest")),
+        counters,
     ]
     out = auctions
     for part in parts:
         out = out.join(part, "auction_id", "left")
-    inputs = ["auction_date", "lots", "projections", "deliveries", "latest"]
+    inputs = ["auction_date", "lots", "projections", "counters"]
     # Nulls are skipped by a hash, so each value is hashed together with its name.
     named = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in inputs]))
     return out.select("auction_id", F.xxhash64(named).alias("digest"), F.coalesce("has_lots", F.lit(False)).alias("has_lots"))
@@ -93,11 +128,12 @@ class FeatureTableRefresh:
         self.before_id = before_id
         self.features = AuctionPartitionedTable(self.spark, f"{self.path}/features")
         self.progress = CurrentTable(self.spark, f"{self.path}/progress")
+        self.seen = CurrentTable(self.spark, f"{self.path}/counter_files")
 
     def run(self, run_date: dt.date) -> list[int]:
         """Bring the table up to ``run_date``; returns the auctions (re)computed."""
         due = eligible_auctions(self.tables.auctions, self.before_id, run_date).select("auction_id", "auction_date")
-        digests = stored(_fingerprints(self.tables, due), "fingerprints")
+        digests = stored(_fingerprints(self.tables, due, counter_digests(self.tables, self.seen)), "fingerprints")
         done = self.progress.read()
         todo_df = digests if done is None else digests.join(done, ["auction_id", "digest"], "left_anti")
         todo = sorted(r["auction_id"] for r in todo_df.select("auction_id").collect())

@@ -239,20 +239,19 @@ def price_band_count(spark: SparkSession, base: str) -> DataFrame:
 def competition_features(spark: SparkSession, base: str) -> DataFrame:
     """Similar lots, lots in the auction, brand concentration and price band of each eligible lot.
 
-    The price band is reported only for lots that take part in it themselves:
-    a plate, a vehicle type and a non-negative price.
+    The price band belongs to the plate: a lot without a price has the count of
+    the priced lots with its plate.
     """
     lots = stored(_eligible_typed(_tables(spark, base)), "lots")
     bands = comp.price_band_count(lots).withColumnRenamed("n", "_band")
     out = comp.competition(lots).join(bands, ["auction_id", "plate"], "left")
-    own = F.col("plate").isNotNull() & F.col("vehicle_type").isNotNull() & (F.col("ref_price") >= 0)
     return out.select(
         "lot_id",
         "auction_id",
         F.col("similar_lots").cast("bigint").alias("similar_lots"),
         F.col("lots_in_auction").cast("bigint").alias("lots_in_auction"),
         "brand_hhi",
-        F.when(own, F.col("_band")).cast("bigint").alias("price_band_count"),
+        F.col("_band").cast("bigint").alias("price_band_count"),
     )
 
 
@@ -331,12 +330,12 @@ def _scoring(spark: SparkSession, base: str) -> DataFrame:
 
 def training_features(spark: SparkSession, base: str) -> DataFrame:
     """Labelled feature table of every eligible past lot, as stored."""
-    return fe.store_features(_training(spark, base), work_path(spark, "training_features", fresh=True))
+    return fe.store_features(_training(spark, base), work_path(spark, "training_features", fresh=True), CUTOFF_DAY)
 
 
 def scoring_features(spark: SparkSession, base: str) -> DataFrame:
     """Unlabelled feature table of the scored auction, as stored."""
-    return fe.store_features(_scoring(spark, base), work_path(spark, "scoring_features", fresh=True))
+    return fe.store_features(_scoring(spark, base), work_path(spark, "scoring_features", fresh=True), CUTOFF_DAY)
 
 
 def feature_drift(spark: SparkSession, base: str) -> DataFrame:
@@ -382,7 +381,7 @@ def label_snapshot_correlation(spark: SparkSession, base: str) -> DataFrame:
 
 def normalize_categories(spark: SparkSession, base: str) -> DataFrame:
     """The nine categoricals of the training table, trimmed, blanks as OTRO."""
-    df = _training(spark, base)
+    df = fe.training_lots(_tables(spark, base), BEFORE_ID, AS_OF)
     return df.select("lot_id", *[normalize_category(c).alias(c) for c in config.CATEGORICALS])
 
 

@@ -1,6 +1,7 @@
 """Hand-computed cases: one small auction and the edge cases of each rule."""
 
 import datetime as dt
+import tempfile
 from decimal import Decimal
 
 import pytest
@@ -106,6 +107,21 @@ def test_zero_price_pairs_only_with_zero(spark):
     assert pairs == {(1, 1), (1, 2), (2, 1), (2, 2), (3, 3)}
 
 
+def test_price_band_belongs_to_the_plate(spark):
+    """Two lots share a plate and only one has a price; a third is alone and has none."""
+    from gavel.plans import runs
+
+    rows = [lot(lot_id=1, plate="AA", ref_price=Decimal("100")), lot(lot_id=2, plate="AA", family=None), lot(lot_id=3, plate="BB", ref_price=Decimal("-1"))]
+    rows += [lot(lot_id=4, plate="CC", ref_price=Decimal("95"))]
+    given = tables(spark, rows)
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, table in given.given.items():
+        table.write.parquet(f"{base}/{name}.parquet")
+    found = {r["lot_id"]: r["price_band_count"] for r in runs.competition_features(spark, base).collect()}
+    assert found == {1: 2, 2: 2, 3: None, 4: 2}
+    assert found == {r["lot_id"]: r["price_band_count"] for r in training_features(given, -2, 9999, AS_OF).collect()}
+
+
 def test_duplicate_prediction_key(spark):
     rows = [
         {"auction_id": 1, "plate": "AA", "lot_id": 1, "predicted_bids": 1.0, "cutoff_day": -2, "published_at": dt.datetime(2025, 1, 1)},

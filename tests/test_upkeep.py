@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import shutil
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ from gavel.ml.drift import feature_drift
 from gavel.operators.forecasts import KEY, auction_forecast_summary
 from gavel.operators.selection import eligible_training_lots, excluded_lots
 from gavel.plans.features import training_features, training_features_by_cutoff
+from gavel.plans import refresh
 from gavel.plans.refresh import FeatureTableRefresh
 from gavel.sources.readers import AuctionTables, SchemaMismatch
-from gavel.sources.sinks import AuctionPartitionedTable, upsert_latest_by_auction
+from gavel.sources.sinks import AuctionPartitionedTable, upsert_latest_by_auction, write_by_auction
 
 AS_OF = dt.date(2026, 3, 31)
 
@@ -64,9 +66,9 @@ def test_refresh_follows_every_changed_input(spark):
 
     def refreshed(expected, **inputs):
         given = tables(spark, inputs.get("lots", lots), inputs.get("auctions", auctions), inputs.get("kpi", counters), lookups=inputs.get("lookups"))
-        refresh = FeatureTableRefresh(given, path, -2, 9999)
-        assert refresh.run(AS_OF) == expected
-        assert rows_of(refresh.read()) == rows_of(training_features(given, -2, 9999, AS_OF))
+        job = FeatureTableRefresh(given, path, -2, 9999)
+        assert job.run(AS_OF) == expected
+        assert rows_of(job.read()) == rows_of(training_features(given, -2, 9999, AS_OF))
 
     refreshed([2000, 2001])
     refreshed([])
@@ -82,15 +84,60 @@ def test_refresh_follows_every_changed_input(spark):
     refreshed([2000, 2001], lots=[lot(lot_id=1), lot(lot_id=2, auction_id=2001, status="RETIRADO")])
 
 
+def test_refresh_reads_only_changed_counter_files(spark, monkeypatch):
+    path, stored = fresh(), f"{fresh()}/daily counters"
+    counters = [[kpi(2000, "P1", -2, 4), kpi(2001, "P2", -2, 4)], [kpi(2001, "P2", -3, 2)], []]
+    auctions = [auction(2000, dt.date(2025, 1, 9)), auction(2001, dt.date(2025, 1, 16))]
+    read = []
+    monkeypatch.setattr(refresh, "_file_digests", lambda df, files, digests=refresh._file_digests: read.append(len(files)) or digests(df, files))
+
+    def store(part):
+        frame(spark, "kpi_daily", counters[part]).coalesce(1).write.mode("overwrite").parquet(f"{stored}/part={part}")
+
+    def refreshed():
+        given = tables(spark, [lot(lot_id=1), lot(lot_id=2, auction_id=2001)], auctions)
+        given = given.with_table("kpi_daily", spark.read.parquet(stored).drop("part"))
+        job = FeatureTableRefresh(given, path, -2, 9999)
+        done = job.run(AS_OF)
+        assert rows_of(job.read()) == rows_of(training_features(given, -2, 9999, AS_OF))
+        return done
+
+    for part in range(3):
+        store(part)
+    assert refreshed() == [2000, 2001]
+    assert refreshed() == []
+    assert len(read) == 1
+    counters[1] = [kpi(2001, "P2", -3, 3)]  # corrected in place: as many rows, delivered at the same time
+    store(1)
+    assert refreshed() == [2001]
+    assert read[1:] == [1]
+
+
+def test_a_very_large_auction_is_written_by_many_tasks(spark):
+    rows = spark.range(200_000).selectExpr("cast(if(id % 10 = 0, id % 97, 1000) as int) auction_id", "id", "sha2(string(id), 256) note")
+    path = f"{fresh()}/t"
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1m")
+    try:
+        write_by_auction(rows, path)
+    finally:
+        spark.conf.set(size, before)
+    sizes = [f.stat().st_size for f in Path(path, "auction_id=1000").glob("*.parquet")]
+    assert len(sizes) >= 6 and max(sizes) < 3 * sorted(sizes)[len(sizes) // 2]
+    assert len(list(Path(path, "auction_id=5").glob("*.parquet"))) == 1
+    assert spark.read.parquet(path).count() == 200_000
+
+
 def test_refresh_completes_a_stopped_run(spark, monkeypatch):
     given = tables(spark, [lot(lot_id=1)])
-    refresh = FeatureTableRefresh(given, fresh(), -2, 9999)
+    job = FeatureTableRefresh(given, fresh(), -2, 9999)
     with monkeypatch.context() as m:
-        m.setattr(refresh.progress, "commit", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+        m.setattr(job.progress, "commit", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
         with pytest.raises(RuntimeError):
-            refresh.run(AS_OF)
-    assert refresh.run(AS_OF) == [2000]
-    assert [r["lot_id"] for r in refresh.read().collect()] == [1]
+            job.run(AS_OF)
+    assert job.run(AS_OF) == [2000]
+    assert [r["lot_id"] for r in job.read().collect()] == [1]
 
 
 def test_several_cutoffs_read_the_counters_once(spark, sf0001):
