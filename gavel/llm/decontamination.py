@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.llm.batches import HITS, documents_of, with_text_columns
+from gavel.llm.skew import split_by_keys
 from gavel.session import work_path
 
 ITEMS_PER_INDEX = 20_000  # shipped to every task; a larger benchmark is searched in several parts
@@ -210,7 +211,8 @@ def without_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if not searched:
         return docs
     leaks = spark.read.schema("leak string").parquet(path)
-    return docs.join(leaks, checksum == leaks["leak"], "left_anti")
+    clean, rest = split_by_keys(docs, checksum, leaks)
+    return clean.unionByName(rest.join(leaks, F.sha2(rest["text"], 256) == leaks["leak"], "left_anti"))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from gavel.llm.batches import documents_of, with_text_columns
 from gavel.llm.components import component_roots
+from gavel.llm.skew import join_uneven, split_by_keys
 from gavel.session import checkpoint_root
 
 SEED = 42
@@ -126,7 +127,7 @@ def linked_fingerprints(prints: DataFrame, distance: int = 4, segments: int | No
     rest = placed.where("home").alias("a").join(placed.alias("b"), [*here, F.col("a.root") != F.col("b.root"), close])
     merged = component_roots(rest.select(F.col("a.root").alias("u"), F.col("b.root").alias("v")).distinct())
     merged = merged.select(F.col("node").alias("root"), F.col("root").alias("top"))
-    return known.join(merged, "root", "left").select("fp", F.coalesce("top", "root").alias("root"))
+    return join_uneven(known, merged, "root").select("fp", F.coalesce("top", "root").alias("root"))
 
 
 def _grouped(docs: DataFrame, shingle: int, distance: int) -> tuple[DataFrame, DataFrame]:
@@ -138,7 +139,7 @@ def _grouped(docs: DataFrame, shingle: int, distance: int) -> tuple[DataFrame, D
     own = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint()
     labelled = own.join(linked_fingerprints(own.select("fp"), distance), "fp").checkpoint()
     tops = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints, labelled.join(tops, "root").select("fp", "root", "component_id")
+    return prints, join_uneven(labelled, tops, "root").select("fp", "root", "component_id")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
@@ -165,16 +166,17 @@ def one_per_group(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataF
     components = components.checkpoint()
     # All rows of an id count, as those of other groups would be kept along with the first of its own.
     stays = F.max(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    counted = prints.join(components, "fp").groupBy(F.col("doc_id").alias("_kept_id")).agg(F.count("*").alias("_rows"), stays.alias("_stays"))
-    counted = counted.where("_stays").drop("_stays").checkpoint()
-    same = docs["doc_id"].eqNullSafe(F.col("_kept_id"))
-    single = docs.join(counted.where("_rows = 1"), same, "left_semi")
+    counted = prints.join(components, "fp").groupBy(F.col("doc_id").alias("_kept_id")).agg(F.count("*").alias("_rows"), stays.alias("_stays")).checkpoint()
+    # Most ids stand for one row that stays: their texts are neither moved nor looked at again.
+    untouched, rest = split_by_keys(docs, F.col("doc_id"), counted.where("_rows > 1 or not _stays").select("_kept_id"))
+    same, counted = rest["doc_id"].eqNullSafe(F.col("_kept_id")), counted.where("_stays")
+    single = rest.join(counted.where("_rows = 1"), same, "left_semi")
     # Few rows share an id: these are fingerprinted again to keep one for each group.
-    shared = docs.join(counted.where("_rows > 1"), same, "left_semi").withColumn("_text", F.col("text"))
+    shared = rest.join(counted.where("_rows > 1"), same, "left_semi").withColumn("_text", F.col("text"))
     shared = with_text_columns(shared, "_text", lambda: lambda texts: {"_fp": [fingerprint(t, shingle) for t in texts]}, {"_fp": "bigint"})
     own = components.select(F.col("fp").alias("_fp"), F.col("root").alias("_root"), F.col("component_id").alias("_component"))
     shared = shared.join(own, "_fp").where(F.col("doc_id").eqNullSafe(F.col("_component"))).dropDuplicates(["_root"])
-    return single.unionByName(shared.select(*docs.columns))
+    return untouched.unionByName(single).unionByName(shared.select(*docs.columns))
 
 
 def group_report(docs: DataFrame) -> DataFrame:
