@@ -56,10 +56,12 @@ def with_text_columns(df: DataFrame, text_col: str, make_work: Callable[[], Work
 
     ``make_work`` runs once per task and returns the function that turns a list
     of texts (nulls included) into one list per column.  The other columns of
-    ``df`` pass through untouched, so wide integers and nulls keep their values.
+    ``df`` pass through untouched, so wide integers and nulls keep their values;
+    one with the name of a new column is replaced by it.  The session sends Arrow
+    batches of bounded size from then on.
     """
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    kept = [f for f in df.schema.fields if f.name != text_col]
+    kept = [f for f in df.schema.fields if f.name != text_col and f.name not in columns]
     added = StructType.fromDDL(", ".join(f"`{k}` {v}" for k, v in columns.items()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,6 +26,7 @@ UNDETERMINED = "und"
 _LETTER = regex.compile(r"\p{L}")
 _BLOCK = 1_000_000  # characters counted at once, which bounds the memory of a very long text
 _ROWS = 512  # texts compared with the centroids at once
+ODDEST = 0.01  # of the labelled texts, such as mislabelled junk, whose similarity says nothing about their language
 _BANDS = 32  # length bands (powers of two) of the rejection distance
 
 
@@ -99,8 +100,9 @@ def fit_languages(
 
     Document frequencies cover all of these documents.  The centroids are
     clustered from a hashed sample of about ``per_language`` texts of each
-    language, which bounds the work of one task.  ``slack`` scales the least
-    similarity seen in a length band to the one below which texts are rejected.
+    language, which bounds the work of one task.  ``slack`` scales the similarity
+    that nearly all texts of a length band have to the one below which texts are
+    rejected.
     Returns None if nothing is labelled.
     """
     usable = F.col("text").isNotNull() & F.col("lang").isNotNull()
@@ -119,7 +121,7 @@ def fit_languages(
         vectors = _unit(counts, idf)
         found = _cluster(vectors, clusters)
         near, band = (vectors @ found.T).max(axis=1), _band(counts.sum(axis=1))
-        floors = [float(near[band == b].min()) if (band == b).any() else None for b in range(_BANDS)]
+        floors = [float(np.quantile(near[band == b], ODDEST)) if (band == b).any() else None for b in range(_BANDS)]
         return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": [c.tolist() for c in found], "floors": [floors] * len(found)})
 
     rows = sample.select("lang", "text").groupBy("lang").applyInPandas(centroids, "lang string, centroid array<float>, floors array<double>").collect()

@@ -73,26 +73,28 @@ def _searcher(phrases: dict[str, str], notices: dict[str, str]):
 
     def search(text: str | None) -> dict:
         raw = (text or "").encode("utf-8", "surrogatepass").lower()
-        flags = np.concatenate([_IS_WORD[np.frombuffer(raw, np.uint8)], np.zeros(1, np.uint8)])
-        begins = np.flatnonzero(np.diff(flags, prepend=np.uint8(0)) == 1)
+        units = np.frombuffer(raw, np.uint8)
+        turns = np.diff(_IS_WORD[units].astype(np.int8), prepend=0, append=0)
+        begins, ends = np.flatnonzero(turns == 1), np.flatnonzero(turns == -1)
         # Decoded byte by byte, so that no place shifts; word k follows space k + 1.
-        words = b" ".join([b"", *raw.translate(_TO_SPACE).split(), b""]).decode("latin-1")
+        joined = b" ".join([b"", *raw.translate(_TO_SPACE).split(), b""])
+        spaces, words = np.flatnonzero(np.frombuffer(joined, np.uint8) == 0x20), joined.decode("latin-1")
         base, base_labels, places, spans, best = [], set(), {}, [], 0.0
         for last, (size, owners) in automaton.iter(words):
             start = last - size + 1
             for at, owner in owners:
                 if at is None:
-                    base.append(words.count(" ", 0, start))
+                    base.append(start)
                     base_labels.add(phrases[owner])
                 else:
                     places.setdefault(owner, set()).add(max(0, start - at))
+        base = np.searchsorted(spaces, base).tolist()
+        if places:
+            points = np.concatenate([[0], np.cumsum(units & 0xC0 != 0x80)])  # characters before each byte
         for notice, starts in places.items():
             for start, end, errors in confirmed(words, notice, starts):
-                first, last = int(begins[words.count(" ", 0, start) - 1]), int(begins[words.count(" ", 0, end) - 1])
-                stop = last + int(np.argmin(flags[last:]))
-                before = len(raw[:first].decode("utf-8", "surrogatepass"))
-                length = len(raw[first:stop].decode("utf-8", "surrogatepass"))
-                spans.append({"kind": notices[notice], "start": before, "end": before + length})
+                first, last = np.searchsorted(spaces, [start, end]) - 1
+                spans.append({"kind": notices[notice], "start": int(points[begins[first]]), "end": int(points[ends[last]])})
                 best = max(best, 1 - errors / len(notice))
         return {
             "n_words": len(begins),

@@ -197,6 +197,19 @@ def test_foreign_script_is_rejected(spark, sf001):
     assert kept.count() >= 0.98 * docs.count()
 
 
+@pytest.mark.parametrize("repeat", [1, 4, 20])
+def test_unlearned_languages_in_latin_letters_are_rejected(spark, sf001, repeat):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    texts = [
+        "Joki virtaa vanhan myllyn ohi, jossa veljekset jauhoivat ennen vehnää koko laakson tiloille.",
+        "A folyó egy régi malom mellett folyik, ahol a testvérek búzát őröltek a völgy minden gazdaságának.",
+        "Nehir, iki kardeşin bir zamanlar vadideki her çiftlik için buğday öğüttüğü eski değirmenin yanından akar.",
+        "Rzeka płynie obok starego młyna, w którym bracia mielili kiedyś pszenicę dla wszystkich gospodarstw w dolinie.",
+    ]
+    foreign = spark.createDataFrame([(10**9 + i, " ".join([t] * repeat), None) for i, t in enumerate(texts)], docs.schema)
+    assert languages.in_known_language(docs.unionByName(foreign)).where(f"doc_id >= {10**9}").count() == 0
+
+
 def test_contaminated_documents_are_found(spark, sf001):
     docs, items = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "benchmark"))
     texts = {r.item_id: r.text for r in items.collect()}
