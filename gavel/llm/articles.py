@@ -6,14 +6,16 @@ likely it holds main text, and decoding over the whole tree picks the best set o
 elements in which nothing is kept inside something that is dropped.
 
 The trees learn from pages that mark their article themselves (``<article>``,
-``<main>``).  Each of these pages is also learned with that mark hidden, and its
-menus and notices as if they stood inside the article, so that the model carries
-over to pages without the mark and to insertions within an article.
+``<main>``), and from text that returns on other pages of the same host, which is no
+article wherever it stands.  Each of these pages is also learned with its mark hidden,
+and what stands outside of the article as if it stood within and had no name, so that
+the model carries over to pages without marks and to menus without names.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -27,17 +29,20 @@ from pyspark.sql import functions as F
 from gavel.llm.batches import with_text_columns
 from gavel.session import checkpoint_root
 
-TRAINING_PAGES = 400  # about so many pages, by hash, are learned from
+TRAINING_HOSTS, PAGES_PER_HOST = 40, 10  # about so many pages, by hash, are learned from
+RETURNING = 3  # pages of a host that share a text which belongs to the host and not to an article
 TREES, DEPTH = 12, 4
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SILENT = frozenset("script style template noscript head title svg math iframe object select button textarea canvas audio video".split())
+SILENT = frozenset("script style template noscript head title svg iframe object select button textarea canvas audio video annotation".split())
 IN_HEAD = frozenset("html head title base basefont bgsound link meta style script template noscript noframes".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE |= frozenset("math semantics mrow mi mn mo ms mtext mspace mfrac msqrt mroot msub msup msubsup munder mover munderover mstyle mpadded menclose mfenced".split())
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption dd dt td th li".split())
 FRAME = frozenset("nav footer aside form header menu dialog".split())
 MAIN = frozenset(("article", "main"))
 GOOD_WORDS = frozenset("article articlebody body content entry main post story text".split())
+COMMENT_WORDS = frozenset("comment comments reply replies".split())
 BAD_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus footer form header login "
     "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo promoted related reply replies rss search share sharing "
@@ -50,17 +55,18 @@ FEATURES = 17
 class Node:
     """One element: its parent's number, what its start tag says, and sums over its subtree."""
 
-    __slots__ = ("tag", "parent", "depth", "main", "framed", "good", "bad", "under", "chars", "linked", "stops", "nodes", "prose", "children", "index")
+    __slots__ = ("tag", "parent", "depth", "main", "framed", "good", "bad", "under", "chars", "linked", "stops", "nodes", "prose", "children", "index", "story")
 
     def __init__(self, tag: str, parent: int, above: Node | None, words: set[str]):
         self.tag, self.parent = tag, parent
         self.depth = above.depth + 1 if above else 0
-        self.main = tag in MAIN or "articlebody" in words
-        # What stands in a menu or notice belongs to it.
-        self.framed = tag in FRAME or bool(above and above.framed)
-        self.bad = bool(words & BAD_WORDS) or bool(above and above.bad)
+        self.main = (tag in MAIN or "articlebody" in words) and not words & COMMENT_WORDS
+        self.framed = tag in FRAME
+        self.bad = bool(words & BAD_WORDS) and tag not in ("html", "body", "main", "article")
         self.good = bool(words & GOOD_WORDS)
         self.under = bool(above and (above.under or above.main))
+        # Whether the page's own story may be in here: its heading, or what is marked as main text and no comment.
+        self.story = tag in ("h1", "main") or tag == "article" and not words & COMMENT_WORDS
         self.chars = self.linked = self.stops = self.prose = self.children = 0
         self.nodes = 1
         self.index = above.children if above else 0
@@ -154,6 +160,13 @@ def parse_page(html: str | None) -> PageParser:
         above = parser.nodes[node.parent]
         for name in ("chars", "linked", "stops", "nodes", "prose"):
             setattr(above, name, getattr(above, name) + getattr(node, name))
+        above.story |= node.story
+    for node in parser.nodes[1:]:
+        above = parser.nodes[node.parent]
+        # Names such as "no-sidebar" and a form around the page say nothing about the story inside;
+        # but what stands in a menu or notice belongs to it.
+        node.bad = node.bad and not node.story or above.bad
+        node.framed = node.framed and not (node.story and node.tag == "form") or above.framed
     return parser
 
 
@@ -171,25 +184,46 @@ def node_features(nodes: list[Node]) -> np.ndarray:
     return np.array(rows, np.float64)
 
 
-def training_rows(html: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels of a page that marks its article; empty for others.
+def page_lines(page: PageParser) -> dict[int, str]:
+    """The text of each block."""
+    blocks: dict[int, list[str]] = {}
+    for _, block, text in page.texts:
+        blocks.setdefault(block, []).append(text)
+    return {block: line for block, parts in blocks.items() if (line := " ".join("".join(parts).split()))}
+
 
-    An element counts as main if it holds the article or stands in it, outside
-    anything that is named a menu, notice or the like.
+def training_rows(htmls: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of pages of one host that mark their article; nothing for others.
+
+    An element counts as main if it holds the article or stands in it, unless
+    nearly all of its text returns on other pages.
     """
-    nodes = parse_page(html).nodes
-    holds, out = np.array([n.main and n.chars > 0 for n in nodes]), np.array([n.framed or n.bad for n in nodes])
-    if not holds.any():
-        return np.empty((0, FEATURES)), np.empty(0)
-    for i in range(len(nodes) - 1, 0, -1):
-        holds[nodes[i].parent] |= holds[i]
-    label = (holds | np.array([n.under for n in nodes])) & ~out
-    marked = node_features(nodes)
-    hidden, inserted = marked.copy(), marked[out]
-    hidden[:, [UNDER_MAIN, IS_MAIN, GOOD]] = 0
-    inserted[:, UNDER_MAIN] = 1
-    inserted[:, DEPTH_AT] += 1
-    return np.vstack([marked, hidden, inserted]), np.concatenate([label, label, np.zeros(len(inserted), bool)]).astype(float)
+    pages = [page for page in map(parse_page, htmls) if any(node.main for node in page.nodes)]
+    lines = [page_lines(page) for page in pages]
+    shared = Counter(line for own in lines for line in set(own.values()))
+    rows, labels = [np.empty((0, FEATURES))], [np.empty(0)]
+    for page, own in zip(pages, lines, strict=True):
+        nodes = page.nodes
+        holds, returning = np.array([n.main and n.chars > 0 for n in nodes]), np.zeros(len(nodes))
+        for node, block, text in page.texts:
+            returning[node] += len(text.strip()) * (shared[own.get(block, "")] >= RETURNING)
+        for i in range(len(nodes) - 1, 0, -1):
+            holds[nodes[i].parent] |= holds[i]
+            returning[nodes[i].parent] += returning[i]
+        label = (holds | np.array([n.under for n in nodes])) & (returning <= 0.8 * np.array([n.chars for n in nodes]))
+        marked = node_features(nodes)
+        hidden, nameless = marked.copy(), marked[~label]
+        hidden[:, [UNDER_MAIN, IS_MAIN, GOOD]] = 0
+        inserted = nameless.copy()
+        inserted[:, UNDER_MAIN] = 1
+        inserted[:, DEPTH_AT] += 1
+        nameless[:, [UNDER_MAIN, FRAMED, BAD]] = 0
+        # An article's own text would be a comment or notice if it stood in something of that name.
+        named = np.vstack([marked[label], hidden[label]])
+        named[:, BAD] = 1
+        rows += [marked, hidden, inserted, nameless, named]
+        labels += [label, label, np.zeros(2 * len(inserted) + len(named))]
+    return np.vstack(rows), np.concatenate(labels).astype(float)
 
 
 class Trees:
@@ -226,21 +260,24 @@ def _by_name(rows: np.ndarray) -> np.ndarray:
 
 
 def fit_articles(pages: DataFrame, seed: int = 42) -> Trees | None:
-    """Boosted trees learned from a bounded sample of the pages that mark their article; None if none does."""
-    checkpoint_root(pages.sparkSession)
-    marked = pages.where(F.lower("html").rlike("<(article|main)[ >]|articlebody"))
-    total, steps = marked.count(), 1_000_000
-    if not total:
-        return None
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for html in batch.column("html").to_pylist():
-                features, label = training_rows(html)
-                yield pa.RecordBatch.from_arrays([pa.array(features.tolist(), pa.list_(pa.float64())), pa.array(label, pa.float64())], ["row", "label"])
+    """Boosted trees learned from a bounded sample of the pages that mark their article; None if none does.
 
-    sample = marked.where(F.pmod(F.xxhash64("html"), F.lit(steps)) < -(-steps * TRAINING_PAGES // total)).select("html")
-    nodes = sample.mapInArrow(rows, "row array<double>, label double").coalesce(4).checkpoint()
+    The sample takes some pages of each of some hosts, by hash.  Pages without a
+    ``url`` count as those of one host.
+    """
+    checkpoint_root(pages.sparkSession)
+    host = F.coalesce(F.regexp_extract("url", "://([^/?#]*)", 1), F.lit("")) if "url" in pages.columns else F.lit("")
+    marked = pages.where(F.lower("html").rlike("<(article|main)[ >]|articlebody")).select(host.alias("host"), "html")
+    counted = marked.groupBy("host").agg(F.count("*").alias("n"))
+    hosts = counted.sort((F.col("n") < RETURNING), F.xxhash64("host")).limit(TRAINING_HOSTS)  # those with texts to compare first
+    few, steps = F.broadcast(hosts.checkpoint()), 1_000_000
+    sample = marked.join(few, "host").where(F.pmod(F.xxhash64("html"), F.lit(steps)) * F.col("n") < steps * PAGES_PER_HOST)
+
+    def rows(key: tuple, group: pa.Table) -> pa.Table:
+        features, label = training_rows(sorted(group.column("html").to_pylist()))
+        return pa.table({"row": pa.array(features.tolist(), pa.list_(pa.float64())), "label": pa.array(label, pa.float64())})
+
+    nodes = sample.groupBy("host").applyInArrow(rows, "row array<double>, label double").coalesce(4).checkpoint()
     if nodes.select("label").distinct().count() < 2:
         return None
     data = nodes.select(array_to_vector("row").alias("features"), "label")

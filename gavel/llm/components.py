@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gavel.llm.skew import HOT
 
-def _hang(pairs: DataFrame, keep: str) -> DataFrame:
-    """Hang the neighbours ``v`` of each ``u`` on the least one; ``keep`` names those that move."""
-    least = pairs.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return pairs.join(least, "u").where(keep).select(F.col("v").alias("u"), F.col("m").alias("v"))
+
+def _hang(pairs: DataFrame, keep: str, total: int) -> DataFrame:
+    """Hang the neighbours ``v`` of each ``u`` on the least one; ``keep`` names those that move.
+
+    Nodes with a large part of the ``total`` pairs, fewer than ``HOT``, are broadcast with their least neighbour.
+    """
+    least = pairs.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count("*").alias("n"))
+    hot = F.broadcast(least.where(F.col("n") * HOT > total))
+    others = pairs.join(hot, "u", "left_anti").join(least.where(F.col("n") * HOT <= total), "u")
+    return pairs.join(hot, "u").unionByName(others).where(keep).select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _state(pairs: DataFrame) -> tuple:
@@ -29,9 +36,9 @@ def component_roots(links: DataFrame) -> DataFrame:
     before = _state(pairs)
     while before[0]:
         both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _hang(both, "v > u and v != m").distinct()
+        large = _hang(both, "v > u and v != m", 2 * before[0]).distinct()
         own = large.groupBy("u").agg(F.min("v").alias("v"))
-        pairs = _hang(large, "v != m").unionByName(own).distinct().checkpoint()
+        pairs = _hang(large, "v != m", 2 * before[0]).unionByName(own).distinct().checkpoint()
         after = _state(pairs)
         if after == before:
             break

@@ -319,6 +319,45 @@ PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>
 <div class="comments"><p>First! A reader wrote this, and more.</p></div><footer>&copy; example.org, all of it.</footer></body></html>"""
 
 
+def test_articles_of_pages_with_everyday_names(spark, sf001):
+    """Made-up pages whose wrappers carry names of menus and notices."""
+    model = articles.fit_articles(spark.read.parquet(f"{sf001}/pages.parquet"))
+    body = "The brothers ground wheat, and the valley had bread. " * 5
+    menu = '<nav><ul><li><a href="/a">Home</a></li><li><a href="/b">More</a></li></ul></nav>'
+    comments = '<section id="comments" class="comments-area"><ol><li><article class="comment-body"><p>First! A reader wrote this, and much more than that.</p></article></li></ol></section>'
+    story = f"<h1>The mill</h1><p>{body}</p><p>Then <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p>"
+    links = "<div><ul>" + "".join(f'<li><a href="/{i}">Read about farm {i}</a></li>' for i in range(12)) + "</ul></div>"
+    shapes = [
+        f'<body class="single no-sidebar">{menu}<article>{story}</article>{comments}',
+        f'<body class="header-fixed">{menu}<div class="page has-sidebar"><article>{story}</article>{comments}</div>',
+        f'<body class="post-template comments-open">{menu}<main><div class="post">{story}</div></main>{comments}',
+        f'<body>{menu}<article class="post share-enabled">{story}</article>{comments}',
+        f'<body><form action="/" method="post">{menu}<article>{story}</article>{comments}</form>',
+        f"<body>{links}<div>{story}</div>",
+    ]
+    pages = spark.createDataFrame(list(enumerate(shapes)), "page_id int, html string")
+    wanted = f"The mill\n{body.strip()}\nThen x=2 holds."
+    found = {r.page_id: r.text for r in articles.extract_articles(pages, model).collect()}
+    assert found == dict.fromkeys(range(len(shapes)), wanted)
+    by_name = {r.page_id: r.text for r in articles.extract_articles(pages).collect()}
+    assert by_name[0] == wanted and "farm 3" in by_name[5]  # names alone do not tell a menu without one
+
+
+def test_text_that_returns_on_a_host_is_no_article():
+    """Made-up pages with the same notice inside their articles."""
+    page = "<main><p>{0} is a story of its own, told once.</p><p>All rights belong to the mill, as ever.</p></main>"
+    features, labels = articles.training_rows([page.format(name) for name in ("Wheat", "Bread", "Water", None)])
+    nodes = len(articles.parse_page(page).nodes)
+    assert labels[:nodes].tolist() == [1, 1, 1, 0] and len(features) == len(labels)
+    assert articles.training_rows([None, "", "<p>x"])[1].size == 0
+
+
+def test_articles_of_no_pages_and_of_a_very_long_one(spark):
+    pages = spark.createDataFrame([(1, "<article>" + "<p>One more line of it.</p>" * 60_000)], "page_id int, html string")
+    assert articles.article_report(pages.limit(0).withColumn("url", pages["html"])).count() == 0
+    assert articles.extract_articles(pages).first().text.count("\n") == 59_999
+
+
 @pytest.mark.parametrize("start", ["<body><p>", "<p>", "<body>", "", "<select><option>No</select>"])
 def test_a_head_without_end_tag_ends_where_the_body_starts(spark, start):
     """Made-up pages; the end tag of a head is optional."""
