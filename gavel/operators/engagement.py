@@ -1,8 +1,9 @@
 """Engagement counters: cutoff-day snapshot, day-by-day series and projections.
 
-The counter table is the largest input.  Snapshot, series and projection are
-computed in one grouped aggregation per listing (auction and plate), so the
-counters are scanned and shuffled once, after map-side partial aggregation.
+The counter table is the largest input.  Snapshot and series are computed in one
+grouped aggregation per listing (auction and plate), so the counters are scanned
+and shuffled once, after map-side partial aggregation, or not shuffled at all if
+they are stored by listing.
 """
 
 from __future__ import annotations
@@ -69,53 +70,39 @@ def max_projection(projections: DataFrame) -> DataFrame:
     return projections.groupBy(*LISTING).agg(F.max("projection").alias("projection"))
 
 
-def listing_features(
+def attach_listing_features(
+    lots: DataFrame,
     kpi: DataFrame,
     projections: DataFrame,
     cutoff_days: list[int],
-    band_counts: DataFrame | None = None,
+    band_counts: DataFrame,
     first_day: int = config.FIRST_SERIES_DAY,
 ) -> DataFrame:
-    """Everything known per listing, from one pass over counters and projections.
-
-    Output per (auction_id, plate): for each cutoff in ``cutoff_days`` the six
-    snapshot counters (suffixed ``@<cutoff>`` when several cutoffs are asked
-    for), the series up to the latest cutoff, the largest projection, and the
-    price-band count when ``band_counts`` (auction_id, plate, n) is given.
-    Counter rows outside the days any output needs are filtered before the
-    scan.
+    """Add everything known about each lot's listing (auction and plate), from one pass over the counters.
+
+    For each cutoff in ``cutoff_days`` these are the six snapshot counters
+    (suffixed ``@<cutoff>`` when several cutoffs are asked for), then the series up
+    to the latest cutoff, the largest projection and the price-band count of
+    ``band_counts`` (auction_id, plate, n).  Counter rows outside the days any
+    output needs are filtered before the scan.
+
+    Counters are aggregated on their own, so that a table stored by listing
+    (``store_counters_by_listing``) is read in place and only the lots and the
+    small tables are shuffled to it.
     """
     for c in cutoff_days:
         config.check_cutoff(c, first_day)
     latest = max(cutoff_days)
-    needed = kpi.filter(F.col("day").between(first_day, latest)).select(
-        *LISTING, "day", *COUNTER_COLUMNS, F.lit(None).cast("double").alias("projection"), F.lit(None).cast("bigint").alias("band_n")
-    )
-    proj = projections.select(
-        *LISTING,
-        F.lit(None).cast("int").alias("day"),
-        *[F.lit(None).cast("bigint").alias(c) for c in COUNTER_COLUMNS],
-        "projection",
-        F.lit(None).cast("bigint").alias("band_n"),
-    )
-    rows = needed.unionByName(proj)
-    if band_counts is not None:
-        band = band_counts.select(
-            *LISTING,
-            F.lit(None).cast("int").alias("day"),
-            *[F.lit(None).cast("bigint").alias(c) for c in COUNTER_COLUMNS],
-            F.lit(None).cast("double").alias("projection"),
-            F.col("n").cast("bigint").alias("band_n"),
-        )
-        rows = rows.unionByName(band)
     aggs: list[Column] = []
     for c in cutoff_days:
         suffix = "" if len(cutoff_days) == 1 else f"@{c}"
         aggs += [a.alias(f"{name}{suffix}") for a, name in zip(snapshot_aggs(c), config.SNAPSHOT_ORDER)]
-    aggs += series_aggs(latest, first_day)
-    aggs.append(F.max("projection").alias("projection"))
-    aggs.append(F.max("band_n").alias("price_band_count"))
-    return rows.groupBy(*LISTING).agg(*aggs)
+    counters = kpi.filter(F.col("day").between(first_day, latest)).groupBy(*LISTING).agg(*aggs, *series_aggs(latest, first_day))
+    known = projections.select(*LISTING, "projection", F.lit(None).cast("bigint").alias("n")).unionByName(
+        band_counts.select(*LISTING, F.lit(None).cast("double").alias("projection"), F.col("n").cast("bigint").alias("n"))
+    )
+    known = known.groupBy(*LISTING).agg(F.max("projection").alias("projection"), F.max("n").alias("price_band_count"))
+    return lots.join(counters, LISTING, "left").join(known, LISTING, "left")
 
 
 def kpi_latest_delivery(kpi: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from gavel import config
 from gavel.functions import blank_to_null, vehicle_age
 from gavel.operators import competition as comp
-from gavel.operators.engagement import listing_features
+from gavel.operators.engagement import attach_listing_features
 from gavel.operators.selection import (
     confirmed_lots,
     distinct_lots,
@@ -125,11 +125,8 @@ def feature_frame(attrs: DataFrame, kpi: DataFrame, proj: DataFrame, cutoff_days
     With several cutoffs the snapshot columns are suffixed ``@<cutoff>`` and
     the series runs up to the latest cutoff.
     """
-    with_comp = comp.competition(attrs)
-    listing = listing_features(kpi, proj, cutoff_days, comp.price_band_count(attrs), first_day)
-    return with_comp.join(listing, ["auction_id", "plate"], "left").withColumn(
-        "projection", F.coalesce("projection", F.lit(0.0))
-    )
+    wide = attach_listing_features(comp.competition(attrs), kpi, proj, cutoff_days, comp.price_band_count(attrs), first_day)
+    return wide.withColumn("projection", F.coalesce("projection", F.lit(0.0)))
 
 
 def _counter_map(cutoff_day: int, first_day: int, suffix: str = "") -> Column:

@@ -289,8 +289,8 @@ def attach_lot_features(spark: SparkSession, base: str) -> DataFrame:
     """Band count, cutoff-day counters and projection of each eligible lot."""
     t = _tables(spark, base)
     lots = stored(_eligible_typed(t), "lots")
-    listing = eng.listing_features(t.kpi_daily, t.projections, [CUTOFF_DAY], comp.price_band_count(lots))
-    out = lots.select("lot_id", "auction_id", "plate").join(listing, ["auction_id", "plate"], "left")
+    ids = lots.select("lot_id", "auction_id", "plate")
+    out = eng.attach_listing_features(ids, t.kpi_daily, t.projections, [CUTOFF_DAY], comp.price_band_count(lots))
     return out.select(
         "lot_id",
         "auction_id",

@@ -16,8 +16,8 @@ from gavel.operators.selection import eligible_training_lots, excluded_lots
 from gavel.plans.features import training_features, training_features_by_cutoff
 from gavel.plans import refresh
 from gavel.plans.refresh import FeatureTableRefresh
-from gavel.sources.readers import AuctionTables, SchemaMismatch
-from gavel.sources.sinks import AuctionPartitionedTable, upsert_latest_by_auction, write_by_auction
+from gavel.sources.readers import AuctionTables, SchemaMismatch, read_catalog_table
+from gavel.sources.sinks import AuctionPartitionedTable, store_counters_by_listing, upsert_latest_by_auction, write_by_auction
 
 AS_OF = dt.date(2026, 3, 31)
 
@@ -146,6 +146,22 @@ def test_several_cutoffs_read_the_counters_once(spark, sf0001):
     assert len(scans) == 1
 
 
+def test_counters_stored_by_listing_are_not_shuffled(spark, sf0001):
+    given = AuctionTables(spark, sf0001)
+    store_counters_by_listing(given.kpi_daily, "counters_by_listing", f"{fresh()}/t", 8)
+    try:
+        stored = given.with_table("kpi_daily", read_catalog_table(spark, "counters_by_listing", "kpi_daily"))
+        assert rows_of(training_features(stored, -2, 9999, AS_OF)) == rows_of(training_features(given, -2, 9999, AS_OF))
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+        plans = [training_features(t, -2, 9999, AS_OF)._jdf.queryExecution().executedPlan().toString() for t in (given, stored)]
+        assert plans[1].count("Exchange hashpartitioning") == plans[0].count("Exchange hashpartitioning") - 1
+        above = plans[1][: plans[1].index("counters_by_listing")]
+        assert above.rindex("HashAggregate(keys=[auction_id") > above.rindex("Exchange hashpartitioning")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.sql("DROP TABLE counters_by_listing")
+
+
 def test_every_lot_is_eligible_or_excluded(spark, sf0001):
     t = AuctionTables(spark, sf0001)
     kept = {r[0] for r in eligible_training_lots(t.lots, t.auctions, 9999, AS_OF).select("lot_id").collect()}
