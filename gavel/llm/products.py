@@ -3,8 +3,8 @@
 Each block of vectors has one list for every component, sorted by value.  A query
 reads all lists from the end that raises its score.  The components read so far,
 and the value that the lists have come down to, give every vector a lower and an
-upper bound.  Once a vector met in no list could not qualify any more, reading
-stops, and the vectors whose upper bound still qualifies get their final scores.
+upper bound.  Reading stops once no vector can qualify any more but a few, which
+then get their final scores.
 
 How good a vector must be is known beforehand: the queries are searched among
 themselves first, and the last of their best scores is a bound for the whole table.
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from gavel.llm.vectors import exact, usable_vectors, whole_numbers
 from gavel.session import stored
 
-LEVELS = 16  # steps in which lists are read while no score is known yet
+LEVELS = 4  # steps in which lists are read down to zero, and again as many from there to their end
+FEW = 10  # times the vectors asked for: so many may be left when reading stops
 _FOUND = "query bigint, query_id bigint, vec_id bigint, score bigint, own boolean"
 
 
@@ -37,7 +38,12 @@ class SortedLists:
         self.rows = {1: np.ascontiguousarray(order[:, ::-1]), -1: np.ascontiguousarray(order)}
         self.keys = {1: np.ascontiguousarray(-values[:, ::-1]), -1: np.ascontiguousarray(values)}
         self.farthest = float(np.abs(points).max(initial=0))
-        self.levels = [*np.quantile(np.abs(points), np.linspace(1, 0, LEVELS)), -self.farthest] if points.size else [0.0]
+        steps = np.quantile(np.abs(points), np.linspace(1, 0, LEVELS)) if points.size else np.zeros(1)
+        self.levels = {level: self.depths(level) for level in (*steps, *-steps[::-1])}
+
+    def depths(self, level: float) -> dict[int, list[int]]:
+        """How many entries of each list, from either end, are at least ``level``."""
+        return {side: [int(np.searchsorted(own, -level, "right")) for own in keys] for side, keys in self.keys.items()}
 
     def best(self, query: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
         """Rows and scores of at least ``least``, among them the ``k`` best and all that tie with the last of these."""
@@ -46,10 +52,11 @@ class SortedLists:
         slack = 1e-12 * total * self.farthest  # of rounding, where products are too large for exact floats
         score, met = np.zeros(len(self.points)), np.zeros(len(self.points))
         start = dict.fromkeys(lists, 0)
-        # With a known least score, the first level at which nothing unmet could reach it is read in one go.
+        # With a known least score, the lists are first read in one go to where nothing unmet could reach it.
         levels = [least / total - 1] if total and -self.farthest * total < least < np.inf else []
         for level in [*levels, *(v for v in self.levels if not levels or v < levels[0])]:
-            stop = {(i, side): int(np.searchsorted(self.keys[side][i], -level, "right")) for i, side in lists}
+            depths = self.levels.get(level) or self.depths(level)
+            stop = {(i, side): depths[side][i] for i, side in lists}
             if lists:
                 rows = np.concatenate([self.rows[side][i, start[i, side] : stop[i, side]] for i, side in lists])
                 weight = np.repeat([weights[i] for i, _ in lists], [stop[own] - start[own] for own in lists])
@@ -60,9 +67,10 @@ class SortedLists:
             lower = score - (total - met) * self.farthest
             if len(lower) >= k:
                 least = max(least, np.partition(lower, len(lower) - k)[len(lower) - k] - slack)
-            if level * total + slack < least:
+            hopeful = score + (total - met) * level + slack >= least
+            if level * total + slack < least and hopeful.sum() <= FEW * k:
                 break
-        left = np.flatnonzero(score + (total - met) * level + slack >= least)
+        left = np.flatnonzero(hopeful)
         final = self.points[left] @ query
         return left[final >= least], final[final >= least]
 

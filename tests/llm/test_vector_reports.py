@@ -61,7 +61,7 @@ def test_lists_are_left_early():
     least = np.sort(scores)[-10]
     for bound in (least, -np.inf):
         rows, found = lists.best(query, 10, bound)
-        assert set(np.flatnonzero(scores >= least)) <= set(rows) and (scores[rows] == found).all() and len(rows) < 500
+        assert set(np.flatnonzero(scores >= least)) <= set(rows) and (scores[rows] == found).all() and len(rows) <= 100
 
 
 def plain_clusters(rows, clusters=8, rounds=10):
