@@ -134,3 +134,32 @@ def listing_activity(kpi: DataFrame, cutoff_day: int, first_day: int = config.FI
         known = F.coalesce(F.last(column, ignorenulls=True).over(before), F.lit(0))
         cols.append((F.col(column) - known).alias(f"new_{prefix}"))
     return daily.select(*cols).filter(F.col("day") >= first_day)
+
+
+def engagement_curve(kpi: DataFrame, first_day: int = config.FIRST_SERIES_DAY) -> DataFrame:
+    """Per auction and day up to the close, each counter summed over the auction's listings.
+
+    A listing without a value on a day keeps its last known one, so a total never
+    drops because a delivery is missing.  ``n_reported`` counts the listings that have a row
+    for the day itself.  Every auction has every day from ``first_day`` to 0.
+
+    A total is the sum of all changes up to its day.  Changes are added up per
+    auction and day first, so that only a few rows per auction are spread over the days.
+    """
+    daily = kpi.filter(F.col("day") <= 0).groupBy(*LISTING, "day").agg(*[F.max(c).alias(c) for c in COUNTER_COLUMNS])
+    before = Window.partitionBy(*LISTING).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    known = {c: F.coalesce(F.last(c, ignorenulls=True).over(before), F.lit(0)) for c in COUNTER_COLUMNS}
+    changes = daily.select("auction_id", "day", *[(F.col(c) - known[c]).alias(c) for c in COUNTER_COLUMNS])
+    per_day = changes.groupBy("auction_id", "day").agg(
+        F.count(F.lit(1)).alias("n_reported"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in COUNTER_COLUMNS]
+    )
+    spread = per_day.withColumn("at", F.explode(F.sequence(F.lit(first_day), F.lit(0))))
+
+    def total(column: str, counts: Column) -> Column:
+        return F.sum(F.when(counts, F.col(column)).otherwise(0)).alias(column)
+
+    return (
+        spread.groupBy("auction_id", "at")
+        .agg(total("n_reported", F.col("day") == F.col("at")), *[total(c, F.col("day") <= F.col("at")) for c in COUNTER_COLUMNS])
+        .withColumnRenamed("at", "day")
+    )

@@ -28,8 +28,10 @@ from gavel.ml.encoding import coerce_numerics
 from gavel.operators import competition as comp
 from gavel.operators import engagement as eng
 from gavel.operators import forecasts as fc
+from gavel.operators import projections as pj
 from gavel.operators import quality
 from gavel.operators import selection as sel
+from gavel.operators import vehicles
 from gavel.plans import features as fe
 from gavel.session import apply_job_settings, stored, work_path
 from gavel.sources.readers import AuctionTables
@@ -467,3 +469,34 @@ def feature_table_refresh(spark: SparkSession, base: str) -> DataFrame:
 def listing_activity(spark: SparkSession, base: str) -> DataFrame:
     """Daily growth of each counter per listing, from day -15 to the cutoff day."""
     return eng.listing_activity(_tables(spark, base).kpi_daily, CUTOFF_DAY)
+
+
+def engagement_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Counters of each auction, summed over its listings, day by day towards the close."""
+    return eng.engagement_curve(_tables(spark, base).kpi_daily)
+
+
+# Projections, forecasts and vehicles across auctions
+
+
+def known_projections(spark: SparkSession, base: str) -> DataFrame:
+    """Projection of each training lot as known on the cutoff day, beside the final one."""
+    t = _tables(spark, base)
+    return pj.known_projections(_eligible(t), t.projection_log, CUTOFF_DAY)
+
+
+def repair_plates(spark: SparkSession, base: str) -> DataFrame:
+    """Projections that miss their lot only because the plate is written differently."""
+    t = _tables(spark, base)
+    return pj.repair_plates(t.projections, t.lots)
+
+
+def forecast_ranges(spark: SparkSession, base: str) -> DataFrame:
+    """Likely range of final bids for each published forecast of the scored auction."""
+    t = _tables(spark, base)
+    return fc.forecast_ranges(fc.latest_forecasts(t.bid_forecasts), t.lots, SCORED_AUCTION, CUTOFF_DAY)
+
+
+def relisted_vehicles(spark: SparkSession, base: str) -> DataFrame:
+    """Training lots whose vehicle was auctioned before, with its last result."""
+    return vehicles.relisted_vehicles(_eligible(_tables(spark, base)))

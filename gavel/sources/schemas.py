@@ -63,6 +63,7 @@ KPI_DAILY = _struct(
 )
 
 PROJECTIONS = _struct(("auction_id", INT), ("plate", STRING), ("projection", DOUBLE))
+PROJECTION_LOG = T.StructType(PROJECTIONS.fields + [T.StructField("published_at", T.TimestampType(), True)])
 
 PREDICTIONS = _struct(
     ("auction_id", INT),
@@ -91,6 +92,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "transmissions": TRANSMISSIONS,
     "kpi_daily": KPI_DAILY,
     "projections": PROJECTIONS,
+    "projection_log": PROJECTION_LOG,
     "bid_forecasts": BID_FORECASTS,
 }
 

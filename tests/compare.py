@@ -21,6 +21,7 @@ INPUT_TABLES = (
     "transmissions",
     "kpi_daily",
     "projections",
+    "projection_log",
     "bid_forecasts",
 )
 
