@@ -2,6 +2,8 @@
 
 Every line is checked by punctuation, navigation and boilerplate rules.  Failing
 lines are removed, and a document that loses too much of its text is rejected.
+Boilerplate is known by its phrases, or in any language by how many different
+documents of a source share the line.
 """
 
 from __future__ import annotations
@@ -9,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gavel.operators.sizing import checked_broadcast
+from gavel.session import stored
+
 BLANKS = " \t\n\x0b\f\r"  # white space between words
 SYMBOLS = r"[#*$%&|<>]"
 PUNCTUATION = r"[.,;:!?…。，！？،؟।]"
@@ -31,6 +36,10 @@ BOILERPLATE = (
     "skip to content",
 )
 
+SHARED_PART = 0.01  # of a source's documents: a line in so many is boilerplate,
+SHARED_BY = 20  # if they are at least so many,
+DIFFERENT_PART = 0.5  # and so many of them are different texts, not copies of each other
+
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_SYMBOL_SHARE = 0.1  # of a line's characters
@@ -65,6 +74,36 @@ def line_passes(line: Column) -> Column:
     return (words == 0) | ~(symbols | shouts | bare | menu | boilerplate)
 
 
+def _print(line: Column) -> Column:
+    return F.xxhash64(F.btrim(line, F.lit(BLANKS)))
+
+
+def _by_source(lines: DataFrame) -> DataFrame:
+    """One row per source with its lines: at most 1 / SHARED_PART times as many as a document has on average."""
+    return checked_broadcast(stored(lines.groupBy("source").agg(F.collect_list("line").alias("shared")), "shared_lines"))
+
+
+def shared_lines(docs: DataFrame) -> DataFrame:
+    """Per ``source``, checksums of the lines that many different documents have (``shared``).
+
+    Copies of one document share all of their lines, which makes none of them
+    boilerplate.  So a second pass over the frequent lines looks at what else stands in
+    their documents: the smallest checksum of another line is nearly always the
+    same in copies, and hardly ever in different texts.
+    """
+    blank = F.xxhash64(F.lit(""))
+    prints = docs.select("source", F.sort_array(F.array_remove(F.array_distinct(F.transform(F.split("text", "\n"), _print)), blank)).alias("lines"))
+    counts = prints.select("source", F.explode("lines").alias("line")).groupBy("source", "line").agg(F.count("*").alias("n"))
+    sizes = docs.groupBy(F.col("source").alias("_source")).agg(F.count("*").alias("all"))
+    often = counts.where(F.col("n") >= SHARED_BY).join(sizes, F.col("source").eqNullSafe(F.col("_source"))).where(F.col("n") >= SHARED_PART * F.col("all"))
+    frequent = _by_source(often).withColumnRenamed("source", "_source")
+    held = prints.join(frequent, F.col("source").eqNullSafe(F.col("_source")))
+    held = held.select("source", F.get("lines", F.lit(0)).alias("first"), F.get("lines", F.lit(1)).alias("second"), F.explode(F.array_intersect("lines", "shared")).alias("line"))
+    other = F.when(F.col("line") == F.col("first"), F.col("second")).otherwise(F.col("first"))
+    seen = held.groupBy("source", "line").agg(F.count("*").alias("n"), F.countDistinct(other).alias("texts"))
+    return _by_source(seen.where(F.col("texts") >= DIFFERENT_PART * F.col("n")))
+
+
 def _repeats(ordered: str, value, place) -> Column:
     """Places of the neighbours that share a value in a sorted array."""
     pairs = F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), lambda a, b: F.when(value(a) == value(b), F.array(place(a), place(b))))
@@ -102,16 +141,21 @@ def clean_documents(docs: DataFrame) -> DataFrame:
     their words in repeated phrases.  ``kept`` is false for these and for
     documents of which less than half of the characters outside white space pass
     the line rules.  Null, empty and blank texts have no words and are not kept;
-    repeated rows are judged alike; other columns are left out.
+    repeated rows are judged alike; other columns are left out.  Documents without a
+    ``source``, or all if there is no such column, count as one source.
     """
-    df = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text"))
+    source = F.col("source") if "source" in docs.columns else F.lit(None).cast("string")
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), source.alias("source"))
+    shared = shared_lines(docs).withColumnRenamed("source", "_source").withColumnRenamed("shared", "_shared")
+    df = docs.join(shared, F.col("source").eqNullSafe(F.col("_source")), "left")
+    df = df.select("doc_id", F.col("text").alias("_text"), F.coalesce("_shared", F.array().cast("array<bigint>")).alias("_shared"))
     df = df.withColumn("_spaced", _spaced(F.col("_text")))
     df = df.withColumn("_words", F.array_remove(F.split("_spaced", " "), ""))
     df = df.withColumn("word_chars", F.length(F.replace("_spaced", F.lit(" "), F.lit(""))).cast("bigint")).drop("_spaced")
     df = with_repeated_words(df.withColumn("n_words", _n("_words")), "_words", "n_repeat_words").drop("_words")
     df = df.withColumn("_lines", F.split("_text", "\n"))
     df = df.withColumn("_solid", F.filter("_lines", lambda line: F.btrim(line, F.lit(BLANKS)) != ""))
-    df = df.withColumn("_good", F.filter("_lines", line_passes))
+    df = df.withColumn("_good", F.filter("_lines", lambda line: line_passes(line) & ~F.array_contains("_shared", _print(line))))
     df = df.withColumn("_cleaned", F.array_join("_good", "\n"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     share = F.when(F.col("word_chars") > 0, _solid(F.col("_cleaned")) / F.col("word_chars")).otherwise(0.0)
