@@ -7,6 +7,7 @@ import tempfile
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from builders import frame, kpi, lot, tables
@@ -54,6 +55,25 @@ def test_rows_survive_a_stop_while_partitions_are_replaced(spark, monkeypatch):
     assert table.recover() == 0
 
 
+def test_first_deliveries_are_written_once_and_repeats_not_at_all(spark, monkeypatch):
+    path, written = os.path.join(fresh(), "t"), []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, at, *a, **k: written.append(at) or write(self, at, *a, **k))
+    late, early = dt.datetime(2025, 2, 1), dt.datetime(2025, 1, 1)
+    first = [kpi(1, "A", -2, 5, late), kpi(1, "A", -2, 9, early), kpi(1, "A", -2, 5, late), kpi(2, "B", -2, 1, early)]
+
+    def upsert(rows):
+        written.clear()
+        table = refresh.refresh_current_counters(spark, path, frame(spark, "kpi_daily", rows))
+        return len(written), sorted((r.auction_id, r.plate, r.cum_bids) for r in table.read().collect())
+
+    assert upsert(first) == (1, [(1, "A", 5), (2, "B", 1)])
+    assert os.listdir(f"{path}_staged") == []
+    assert upsert(first) == (0, [(1, "A", 5), (2, "B", 1)])
+    assert upsert([kpi(1, "A", -2, 7, early)]) == (0, [(1, "A", 5), (2, "B", 1)])
+    assert upsert([*first, kpi(2, "B", -2, 3, late)]) == (2, [(1, "A", 5), (2, "B", 3)])
+
+
 def auction(auction_id, date):
     return {"auction_id": auction_id, "auction_name": "Remate", "auction_type": 3, "auction_date": date}
 
