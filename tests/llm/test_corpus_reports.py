@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from gavel.llm import articles, decontamination, languages, packing, sharding, simhash, urls
+from gavel.llm import articles, components, decontamination, languages, packing, sharding, simhash, urls
 from gavel.llm.components import component_roots
 
 
@@ -114,6 +114,20 @@ def check_packing(docs, packed, capacity=2048):
     return len(sequences), -(-sum(len(i) for c in ids.values() for i in c) // capacity)
 
 
+@pytest.mark.parametrize("few", [0, 100_000])
+def test_a_graph_of_few_links_is_joined_in_one_task(spark, monkeypatch, few):
+    monkeypatch.setattr(components, "FEW", few)
+    links = spark.range(300).where("id % 50 > 0").selectExpr("id u", "id - 1 v").repartition(5)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        roots = component_roots(links)
+        assert (roots.rdd.getNumPartitions() == 1) == (few > 0)
+        assert {r.node: r.root for r in roots.collect()} == {i: i - i % 50 for i in range(300) if i % 50}
+    finally:
+        spark.conf.set(merging, "true")
+
+
 def test_packing_is_whole_and_tight(spark, sf001, odd_documents):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     used, least = check_packing(docs, packing.pack_documents(docs))
